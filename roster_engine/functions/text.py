@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,14 +40,40 @@ def to_int(text: Column) -> Column:
     return F.when(integral, value.cast("int"))
 
 
+@cache
+def case_fold_tables() -> tuple[dict[str, str], dict[str, str]]:
+    """Characters that full case folding changes beyond lower-casing.
+
+    Derived from the Unicode data of the running Python: every character that
+    lower-casing leaves alone but case folding maps elsewhere ('ß' to 'ss',
+    'ς' to 'σ', lower-case Cherokee to upper-case). Returned as one map of
+    one-character results and one of longer results.
+    """
+    single: dict[str, str] = {}
+    multi: dict[str, str] = {}
+    for cp in range(sys.maxunicode + 1):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        folded = ch.casefold()
+        if folded != ch and ch.lower() == ch:
+            (single if len(folded) == 1 else multi)[ch] = folded
+    return single, multi
+
+
 def fold_case(text: Column) -> Column:
-    """Caseless form of a text, so that 'Straße', 'STRASSE' and 'strasse' agree.
+    """Full Unicode case folding, so that 'Straße', 'STRASSE' and 'strasse' agree.
 
-    Upper-casing first expands letters such as 'ß' to 'SS' before lowering,
-    which is what full Unicode case folding does for the letters in use.
-    Nothing is trimmed.
+    Lower-cases, then applies the characters whose folding goes further than
+    their lower case. ASCII text takes only the lower-casing. Nothing is
+    trimmed, so spacing differences stay visible.
     """
-    return F.lower(F.upper(text))
+    lowered = F.lower(text)
+    single, multi = case_fold_tables()
+    folded = F.translate(lowered, "".join(single), "".join(single.values()))
+    for ch, repl in multi.items():
+        folded = F.replace(folded, F.lit(ch), F.lit(repl))
+    return F.when(lowered.rlike(r"^[\x00-\x7F]*\z"), lowered).otherwise(folded)
 
 
 def title_case(text: Column) -> Column:

@@ -15,6 +15,12 @@ ranks are computed in two levels instead:
 The order must be total (end it with a unique column) so the result does not
 depend on how rows arrive; recomputation after a lost executor then yields
 the same values.
+
+The sliced rows are read twice, once for the slice totals and once for the
+rows themselves, and both reads must see the same slices. Range bounds are
+sampled, so two separately planned exchanges over a shuffled input could
+cut differently; the sliced rows are therefore checkpointed into the
+session's checkpoint folder, which pins one cut and also cuts the lineage.
 """
 
 from __future__ import annotations
@@ -24,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roster_engine.session import checkpoint_root
+
 _PART = "_slice"
 _WEIGHT = "_weight"
 _LOCAL = "_local_total"
@@ -41,6 +49,12 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _pinned(df: DataFrame) -> DataFrame:
+    """The same rows backed by one checkpointed RDD, written on first use."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=False)
+
+
 def running_total(
     df: DataFrame,
     keys: Sequence[str],
@@ -57,7 +71,7 @@ def running_total(
     n = _partitions(df, partitions)
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
     key_cols = [F.col(k) for k in keys]
-    sliced = (
+    sliced = _pinned(
         df.repartitionByRange(n, *[c.asc_nulls_first() for c in key_cols], *order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_WEIGHT, w)
@@ -99,7 +113,7 @@ def global_position(
     so they are broadcast.
     """
     n = _partitions(df, partitions)
-    ordered = (
+    ordered = _pinned(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_MID, F.monotonically_increasing_id())
