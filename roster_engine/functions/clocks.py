@@ -19,12 +19,18 @@ def _group(text: Column, idx: int) -> Column:
     return F.regexp_extract(text, CLOCK_PATTERN, idx)
 
 
+def _marker_is_pm(text: Column) -> Column:
+    # The marker is two ASCII letters, so its first letter decides; this
+    # avoids a Unicode upper-casing per row.
+    return F.substring(_group(text, 3), 1, 1).isin("P", "p")
+
+
 def clock_parts(text: Column) -> tuple[Column, Column, Column, Column]:
     """Return (is_clock, hour 1-12, minute, is_pm) for a clock text column."""
     is_clock = F.coalesce(text.rlike(CLOCK_PATTERN), F.lit(False))
     hour = F.when(is_clock, _group(text, 1).try_cast("int"))
     minute = F.when(is_clock, _group(text, 2).try_cast("int"))
-    is_pm = F.when(is_clock, F.upper(_group(text, 3)) == F.lit("PM"))
+    is_pm = F.when(is_clock, _marker_is_pm(text))
     return is_clock, hour, minute, is_pm
 
 
@@ -48,7 +54,7 @@ def format_clock(text: Column) -> Column:
             F.lit(":"),
             F.lpad(_group(text, 2), 2, "0"),
             F.lit(" "),
-            F.upper(_group(text, 3)),
+            F.when(_marker_is_pm(text), F.lit("PM")).otherwise(F.lit("AM")),
         ),
     )
 

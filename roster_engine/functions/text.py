@@ -18,13 +18,25 @@ _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 CASED_RUNS_PATTERN = rf"[{_CASED}]+|[^{_CASED}]+"
 CASED_START_PATTERN = rf"^[{_CASED}]"
 
+# ASCII capital letters; ASCII text is case-folded by mapping these alone.
+ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 # Runs of non-white-space characters, the tokens of a sign-up timestamp.
 TOKEN_PATTERN = r"\S+"
 
 
 def null_if_token(text: Column, tokens: Iterable[str]) -> Column:
-    """Null when the text equals one of the null tokens, exactly."""
-    return F.when(text.isin(list(tokens)), F.lit(None)).otherwise(text)
+    """Null when the text equals one of the null tokens, exactly.
+
+    The byte length is compared first: it is stored with the text, so long
+    texts (descriptions, comments) skip the set lookup, which would hash them.
+    """
+    values = list(tokens)
+    if not values:
+        return text
+    longest = max(len(v.encode("utf-8")) for v in values)
+    is_token = (F.octet_length(text) <= F.lit(longest)) & text.isin(values)
+    return F.when(is_token, F.lit(None)).otherwise(text)
 
 
 def to_double(text: Column) -> Column:
@@ -65,15 +77,16 @@ def fold_case(text: Column) -> Column:
     """Full Unicode case folding, so that 'Straße', 'STRASSE' and 'strasse' agree.
 
     Lower-cases, then applies the characters whose folding goes further than
-    their lower case. ASCII text takes only the lower-casing. Nothing is
-    trimmed, so spacing differences stay visible.
+    their lower case. ASCII text only maps A-Z to a-z, which is the same
+    result without a Unicode case mapping per row. Nothing is trimmed, so
+    spacing differences stay visible.
     """
-    lowered = F.lower(text)
     single, multi = case_fold_tables()
-    folded = F.translate(lowered, "".join(single), "".join(single.values()))
+    folded = F.translate(F.lower(text), "".join(single), "".join(single.values()))
     for ch, repl in multi.items():
         folded = F.replace(folded, F.lit(ch), F.lit(repl))
-    return F.when(lowered.rlike(r"^[\x00-\x7F]*\z"), lowered).otherwise(folded)
+    ascii_lowered = F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
+    return F.when(text.rlike(r"^[\x00-\x7F]*\z"), ascii_lowered).otherwise(folded)
 
 
 def title_case(text: Column) -> Column:

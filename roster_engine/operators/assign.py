@@ -93,12 +93,16 @@ def ranked_slots(keyed_catalog: DataFrame) -> DataFrame:
     ).drop("_slot_end")
 
 
+# Sign-up columns that order a key's sign-ups; row_no makes the order total.
+SIGNUP_ORDER_COLUMNS: tuple[str, ...] = ("task", "first_name", "row_no")
+
+
 def ranked_signups(keyed_signups: DataFrame) -> DataFrame:
     """Keyed sign-ups with `rank`, their place in the key's assignment order."""
     return running_total(
         keyed_signups,
         KEY_COLUMNS,
-        [F.col("task").asc(), F.col("first_name").asc(), F.col("row_no").asc()],
+        [F.col(c).asc() for c in SIGNUP_ORDER_COLUMNS],
         "rank",
     )
 
@@ -109,12 +113,24 @@ def match_slots(keyed_catalog: DataFrame, keyed_signups: DataFrame) -> DataFrame
     A row with both sides is a filled slot, a row with only the slot is an
     open slot and a row with only the sign-up is an unmatched sign-up. Slot
     columns carry the prefix ``slot_``.
+
+    Only the key, the order columns and row_no take part in the ranking and
+    the (key, rank) join; the wide sign-up columns (descriptions, comments)
+    are joined back afterwards on the unique row_no, which spreads evenly.
+    Open slots have no row_no and skip that join, so they never pile up on
+    the null key.
     """
     slots = ranked_slots(keyed_catalog).select(
         *KEY_COLUMNS, "rank", *[F.col(c).alias(f"slot_{c}") for c in SLOT_COLUMNS]
     )
-    signups = ranked_signups(keyed_signups)
-    return slots.join(signups, [*KEY_COLUMNS, "rank"], "full_outer")
+    ranks = ranked_signups(keyed_signups.select(*KEY_COLUMNS, *SIGNUP_ORDER_COLUMNS)).select(
+        *KEY_COLUMNS, "rank", "row_no"
+    )
+    pairs = slots.join(ranks, [*KEY_COLUMNS, "rank"], "full_outer")
+    people = keyed_signups.drop(*KEY_COLUMNS)
+    taken = pairs.where(F.col("row_no").isNotNull()).join(people, "row_no", "inner")
+    open_slots = pairs.where(F.col("row_no").isNull())
+    return taken.unionByName(open_slots, allowMissingColumns=True)
 
 
 def slot_assignments(matched: DataFrame) -> DataFrame:

@@ -109,6 +109,21 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one file with one row group is read by a single task,
+    and every per-row step before the first shuffle then runs on one core.
+    Such a scan is dealt round-robin over the default parallelism. A large
+    table has at least that many splits already and is returned as it is,
+    so no shuffle is added where the scan is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def type_signup_export(raw: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Give an all-text export its declared types.
 
@@ -136,12 +151,12 @@ def read_signup_export(
     spark: SparkSession, root: str, null_tokens: Iterable[str] = NULL_TOKENS
 ) -> DataFrame:
     """Read the `signup_export` Parquet table with its declared types."""
-    return type_signup_export(load_table(spark, root, "signup_export"), null_tokens)
+    return type_signup_export(spread_scan(load_table(spark, root, "signup_export")), null_tokens)
 
 
 def read_shift_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Read the `shift_catalog` Parquet table as stored."""
-    return load_table(spark, root, "shift_catalog").select(*CATALOG_COLUMNS)
+    return spread_scan(load_table(spark, root, "shift_catalog").select(*CATALOG_COLUMNS))
 
 
 def read_venue_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -166,13 +181,13 @@ def read_signup_csv(
 ) -> DataFrame:
     """Read the volunteer site's CSV export by header name, with declared types."""
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    return type_signup_export(_bind_headers(raw, SIGNUP_CSV_HEADERS, "row_no"), null_tokens)
+    return type_signup_export(spread_scan(_bind_headers(raw, SIGNUP_CSV_HEADERS, "row_no")), null_tokens)
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the organisers' shift sheet exported as CSV, bound by header name."""
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    bound = _bind_headers(raw, CATALOG_CSV_HEADERS, "catalog_row")
+    bound = spread_scan(_bind_headers(raw, CATALOG_CSV_HEADERS, "catalog_row"))
     return bound.select(
         *[
             F.col(c).try_cast("int").alias(c) if c == "spots" else F.col(c)
