@@ -23,9 +23,22 @@ COVERAGE_COLUMNS: tuple[str, ...] = (
     "filled_percent",
 )
 
-# Relative standard deviation for approximate distinct counts. The reports
-# promise 5%; 1% leaves a wide margin.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches behind approximate distinct counts, as
+# log2 of the register count. 2^14 registers give a relative standard error
+# near 0.8%, so the promised 5% is about six standard errors. Below a few
+# thousand values the sketch keeps a list of hashed values instead of
+# registers and the count is exact barring a 26-bit hash collision.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct non-null values, as a double; 0 for none.
+
+    Sketches are built per partition and merged, so only one small sketch
+    per group and partition is shuffled, never the distinct values.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    return F.coalesce(estimate, F.lit(0)).cast("double")
 
 
 def slot_counts(roster: DataFrame) -> DataFrame:
@@ -43,10 +56,10 @@ def unique_people_by_site(roster: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_people_by_site(roster: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_unique_people_by_site(roster: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """HyperLogLog estimate of distinct assigned ids per (date, venue)."""
     return roster.groupBy("date", "job_location").agg(
-        F.approx_count_distinct(F.col("id"), rsd).cast("double").alias("unique_volunteers_approx")
+        approx_distinct(F.col("id"), lg_k).alias("unique_volunteers_approx")
     )
 
 

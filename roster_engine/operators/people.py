@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roster_engine.operators.coverage import APPROX_RSD
+from roster_engine.operators.coverage import SKETCH_LG_K, approx_distinct
 from roster_engine.operators.ranking import global_position
 
 COMMENT_SEPARATOR = "\n"
@@ -154,9 +154,9 @@ def total_unique_who(signups: DataFrame) -> DataFrame:
     return signups.agg(F.count_distinct("who").alias("unique_who"))
 
 
-def approx_distinct_people(signups: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_distinct_people(signups: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """HyperLogLog estimates of distinct ids and distinct who texts."""
     return signups.agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("people_approx"),
-        F.approx_count_distinct("who", rsd).cast("double").alias("who_approx"),
+        approx_distinct(F.col("id"), lg_k).alias("people_approx"),
+        approx_distinct(F.col("who"), lg_k).alias("who_approx"),
     )
