@@ -14,6 +14,12 @@ from roster_engine.operators.clean import SIGNUP_COLUMNS
 from roster_engine.operators.ranking import global_position
 
 
+# Columns that the schedule order reads.
+SCHEDULE_ORDER_COLUMNS: tuple[str, ...] = (
+    "date", "start_min", "job_location", "task", "first_name", "row_no",
+)
+
+
 def signup_schedule_order() -> list[Column]:
     """Date text, start minutes, venue, task, first name, then row_no."""
     return [
@@ -28,7 +34,8 @@ def signup_schedule_order() -> list[Column]:
 
 def signups_by_schedule(signups: DataFrame) -> DataFrame:
     """row_no and its place in schedule order."""
-    return global_position(signups, signup_schedule_order()).select("row_no", "position")
+    narrow = signups.select(*SCHEDULE_ORDER_COLUMNS)
+    return global_position(narrow, signup_schedule_order()).select("row_no", "position")
 
 
 def slots_by_schedule(slots: DataFrame) -> DataFrame:
