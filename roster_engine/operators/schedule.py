@@ -101,3 +101,33 @@ CHECKIN_VIEW: tuple[str, ...] = (
 def report_view(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Reduce a report to the columns its audience sees."""
     return df.select(*columns)
+
+
+# A 'yyyy/M/d' day text, month and day padded or not.
+DAY_PATTERN = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
+
+
+def parse_day(text: Column) -> Column:
+    """The calendar day of a 'yyyy/M/d' text as a date; null if not a valid day."""
+    year, month, day = (F.regexp_extract(text, DAY_PATTERN, i) for i in (1, 2, 3))
+    padded = F.concat_ws("/", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    valid = F.coalesce(text.rlike(DAY_PATTERN), F.lit(False))
+    return F.when(valid, F.to_date(F.try_to_timestamp(padded, F.lit("yyyy/MM/dd"))))
+
+
+def late_signups(signups: DataFrame) -> DataFrame:
+    """Per (date, venue): sign-ups, those recorded after the shift day, and how late.
+
+    A sign-up is late when its sign-up day is after its shift day. Sign-ups
+    whose either day is unreadable count in `signups` only. A grouped count
+    with map-side combining, so a busy day is spread over many tasks.
+    """
+    days_late = F.datediff(parse_day(F.col("signup_date")), parse_day(F.col("date")))
+    late = F.coalesce(days_late > 0, F.lit(False))
+    return signups.groupBy("date", "job_location").agg(
+        F.count(F.lit(1)).alias("signups"),
+        F.count(F.when(late, F.lit(1))).alias("late_signups"),
+        F.max(F.when(late, days_late)).alias("max_days_late"),
+        F.try_divide(F.count(F.when(late, F.lit(1))).cast("double"), F.count(F.lit(1)).cast("double"))
+        .alias("late_fraction"),
+    )

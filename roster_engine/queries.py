@@ -221,6 +221,11 @@ def signups_by_schedule(spark: SparkSession, root: str) -> DataFrame:
     return schedule.signups_by_schedule(_plan(spark, root).signups)
 
 
+def late_signups(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups recorded after their shift day, per date and venue."""
+    return schedule.late_signups(_plan(spark, root).signups)
+
+
 def slots_by_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Each catalog slot's place in schedule order."""
     return schedule.slots_by_schedule(assign.catalog_slots(_plan(spark, root).catalog))

@@ -83,3 +83,14 @@ def test_person_id_is_sha256_of_joined_fields(spark):
     want = [hashlib.sha256(":".join(r).encode("utf-8")).hexdigest()
             for r in [("a@x.org", "Ana Lee", "Ana", " "), ("NONE", "Bö", " ", " ")]]
     assert got == want
+
+
+def test_parse_day_accepts_unpadded_and_rejects_invalid(spark):
+    import datetime
+
+    from roster_engine.operators.schedule import parse_day
+
+    values = ["2025/7/13", "2025/07/13", "2025/13/01", "2025/02/30", "2025-07-13", " 2025/7/13", None, "2025/1/6"]
+    got = one_col(spark, values, parse_day)
+    d = datetime.date
+    assert got == [d(2025, 7, 13), d(2025, 7, 13), None, None, None, None, None, d(2025, 1, 6)]
