@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import licenses
+from . import licenses, mixing, warc
+from .storage import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +15,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licence statements of every document: places, labels and a score."""
     return licenses.licenses_per_document(_table(spark, folder, "documents"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC records and read back: size, digest and type of each record."""
+    return warc.archive_round_trip(_table(spark, folder, "pages"), scratch_path(spark, "archive"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a weighted mix of all sources takes of every document."""
+    return mixing.mix_report(_table(spark, folder, "documents"))
