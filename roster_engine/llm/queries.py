@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import licenses, mixing, warc
+from . import licenses, mixing, pieces, token_files, warc
 from .storage import scratch_path
 
 
@@ -25,3 +25,15 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a weighted mix of all sources takes of every document."""
     return mixing.mix_report(_table(spark, folder, "documents"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them, as digests."""
+    return pieces.piece_round_trip(_table(spark, folder, "documents"), pieces.model_path())
+
+
+def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' token ids written to packed files and read back: place, number and checksum."""
+    path = scratch_path(spark, "tokens")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, token_files.tokenizer_path())
+    return token_files.summarize_token_files(spark, path)
