@@ -29,7 +29,7 @@ from .wordhash import row_chunks, string_buffers
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words, and pairs of pieces, that a worker keeps before it starts anew.
-KEPT = 400_000
+KEPT = 250_000
 
 _SPACE = "▁"
 _END = object()
@@ -210,7 +210,7 @@ class PieceCodec:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         fits = parts == wanted and (len(parts) == 1 or "".join(parts) not in scores)
-        if len(self.beside) >= 4 * KEPT:
+        if len(self.beside) >= 2 * KEPT:
             self.beside.clear()
         self.beside[left, right] = fits
         return fits

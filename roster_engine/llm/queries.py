@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import licenses, mixing, pieces, token_files, warc
+from . import fingerprints, licenses, mixing, pieces, quality, token_files, toxicity, warc
 from .storage import scratch_path
 
 
@@ -37,3 +37,18 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_files.write_token_files(_table(spark, folder, "documents"), path, token_files.tokenizer_path())
     return token_files.summarize_token_files(spark, path)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's text is good, judged without marked examples."""
+    return quality.quality_per_document(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones that are not held out."""
+    return toxicity.toxicity_per_document(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Winnowed fingerprints of every document and of an edited text, and how near they are."""
+    return fingerprints.fingerprints_per_document(_table(spark, folder, "documents"))

@@ -35,7 +35,7 @@ PAGE_IDS = 1 << 16
 #: Share of a block's ids that its packed width must fit.
 FIT_SHARE = 0.95
 #: Words that a worker keeps before it starts anew.
-KEPT = 400_000
+KEPT = 250_000
 
 _PAGE = (
     "shard int, page int, first_id bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "

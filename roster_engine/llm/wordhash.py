@@ -75,6 +75,13 @@ class Words:
     end: np.ndarray
     bounds: np.ndarray
     hashes: np.ndarray
+    sums: np.ndarray
+
+    def prefix_hashes(self, size: int) -> np.ndarray:
+        """Hashes of the words' first `size` bytes; shorter words count whole."""
+        end = np.minimum(self.start + size, self.end)
+        down = _POWERS.upto(len(self.data))[1]
+        return mix((self.sums[end] - self.sums[self.start]) * down[self.start] + np.uint64(size))
 
     @cached_property
     def newlines(self) -> np.ndarray:
@@ -113,10 +120,11 @@ def iter_words(column: pa.Array, word_bytes: np.ndarray = SPACED) -> Iterator[Wo
     for row, stop in row_chunks(offsets):
         part = data[offsets[row] : offsets[stop]]
         own = offsets[row : stop + 1] - offsets[row]
-        yield _words(row, part, own, word_bytes)
+        yield split_words(row, part, own, word_bytes)
 
 
-def _words(first_row: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
+def split_words(first_row: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
+    """The words of rows that lie end to end in `data`, cut at `offsets`."""
     n = len(data)
     inside = word_bytes[data]
     first = inside.copy()
@@ -131,7 +139,7 @@ def _words(first_row: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up, out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * down[start]) if n else np.zeros(0, np.uint64)
-    return Words(first_row, data, offsets, start, end, np.searchsorted(start, offsets), hashes)
+    return Words(first_row, data, offsets, start, end, np.searchsorted(start, offsets), hashes, sums)
 
 
 def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -160,3 +168,11 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
         own = h[bounds[row] : bounds[row + 1]]
         out[out_bounds[row]] = (own * factors[: len(own)]).sum(dtype=np.uint64) + np.uint64(len(own))
     return mix(out), out_bounds
+
+
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of `size` bytes."""
+    up, down = _POWERS.upto(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up, out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: len(data) - size + 1])
