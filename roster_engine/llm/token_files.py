@@ -34,8 +34,8 @@ BLOCK_IDS = 1024
 PAGE_IDS = 1 << 16
 #: Share of a block's ids that its packed width must fit.
 FIT_SHARE = 0.95
-#: Words that a worker keeps before it starts anew.
-KEPT = 250_000
+#: Words that a worker keeps. When there are more, those met last go: common words are met early.
+KEPT = 600_000
 
 _PAGE = (
     "shard int, page int, first_id bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
@@ -132,8 +132,11 @@ class UnitCodec:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
         self.tokenizer.encode_special_tokens = True
-        self.end = (end_id,)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.end = end_id
+        space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.leads_with_space = np.array([(name or "").startswith(space) for name in names])
+        self.known: dict[str, bytes] = {}  # four bytes per id
         self.uneven = re.compile(r" (?:\s|$)")
         self.even = re.compile(r"(?= \S)")
 
@@ -154,17 +157,28 @@ class UnitCodec:
             counts.append(len(own))
         known = self.known
         if len(known) > KEPT:
-            known.clear()
-        new = list(set(units).difference(known))
-        plain = [u[1:] if u[0:1] == "\ud800" else " " + u for u in new]
-        for unit, found in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            known[unit] = tuple(found.ids)
+            for unit in list(known)[KEPT // 2 :]:
+                del known[unit]
+        self._learn(list(set(units).difference(known)))
         found = list(map(known.__getitem__, units))
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ends = np.cumsum(counts)
-        totals = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], ends]).astype(np.int64)]
-        ids = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(totals[-1]))
-        return np.insert(ids, totals[1:], self.end[0]), np.diff(totals) + 1
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        edges = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+        ids = np.frombuffer(b"".join(found), dtype="<u4")
+        return np.insert(ids, edges[1:], self.end), np.diff(edges) + 1
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new units: those with one leading space together, as one text, the others one by one."""
+        together = [u for u in new if u and u[0] != "\ud800" and " " not in u]
+        ids = self.tokenizer.encode_batch_fast([" " + " ".join(together)], add_special_tokens=False)[0].ids
+        starts = np.flatnonzero(self.leads_with_space[ids]).tolist()
+        if len(starts) == len(together):  # each unit starts with the only space that it has
+            data = np.array(ids, dtype="<u4").tobytes()
+            for unit, a, b in zip(together, starts, [*starts[1:], len(ids)]):
+                self.known[unit] = data[4 * a : 4 * b]
+        apart = [u for u in new if u not in self.known]
+        plain = [u[1:] if u[:1] == "\ud800" else " " + u for u in apart]
+        for unit, found in zip(apart, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+            self.known[unit] = np.array(found.ids, dtype="<u4").tobytes()
 
 
 def pack_ids(ids: np.ndarray) -> dict[str, np.ndarray]:
