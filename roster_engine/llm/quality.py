@@ -168,17 +168,18 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     A column of that name is replaced. Null texts and texts without words get 0.
     """
     at = docs.columns.index(text_column)
-    kept = [c for c in docs.columns if c != "quality"]
+    names = [c for c in docs.columns if c != "quality"]
+    places = [docs.columns.index(c) for c in names]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [np.zeros(0)]
             for words in iter_words(batch.column(at)):
                 scores.append(model.score(words))
-            columns = [batch.column(docs.columns.index(c)) for c in kept]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(scores))], names=[*kept, "quality"])
+            columns = [*(batch.column(i) for i in places), pa.array(np.concatenate(scores))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*names, "quality"])
 
-    schema = docs.select(kept).withColumn("quality", F.lit(None).cast("double")).schema
+    schema = docs.select(names).withColumn("quality", F.lit(None).cast("double")).schema
     return docs.mapInArrow(score, schema)
 
 
