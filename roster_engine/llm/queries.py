@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import fingerprints, licenses, mixing, pieces, quality, token_files, toxicity, warc
+from . import fingerprints, licenses, mixing, ngram_join, pieces, quality, token_files, toxicity, warc
 from .storage import scratch_path
 
 
@@ -52,3 +52,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Winnowed fingerprints of every document and of an edited text, and how near they are."""
     return fingerprints.fingerprints_per_document(_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the size of its shingle set and its group of near duplicates."""
+    return ngram_join.near_duplicates(_table(spark, folder, "documents"))
