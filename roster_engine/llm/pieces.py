@@ -28,7 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from .wordhash import row_chunks, string_buffers
 
 MODEL_FILE = "piece_bpe_32k.model"
-#: Words, and pairs of pieces, that a worker keeps before it starts anew.
+#: Words that a worker keeps. When there are more, those met last go: common words are met early.
 KEPT = 250_000
 
 _SPACE = "▁"
@@ -116,7 +116,8 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= KEPT:
-            self.clear()
+            for old in list(self)[KEPT // 2 :]:
+                del self[old]
         ids = (self.codec.end,) if word is _END else self.codec.encode_word(_SPACE + word.replace(" ", _SPACE))
         self[word] = ids
         return ids

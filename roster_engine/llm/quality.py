@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .scoring import with_text_score
 from .wordhash import SPACED, Words, iter_words, mix, split_words
 
 #: About as many texts are used for fitting the scorer at most; they are drawn by a hash of their id.
@@ -167,20 +168,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
 
     A column of that name is replaced. Null texts and texts without words get 0.
     """
-    at = docs.columns.index(text_column)
-    names = [c for c in docs.columns if c != "quality"]
-    places = [docs.columns.index(c) for c in names]
+    return with_text_score(docs, "quality", model.score, text_column, SPACED)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [np.zeros(0)]
-            for words in iter_words(batch.column(at)):
-                scores.append(model.score(words))
-            columns = [*(batch.column(i) for i in places), pa.array(np.concatenate(scores))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*names, "quality"])
-
-    schema = docs.select(names).withColumn("quality", F.lit(None).cast("double")).schema
-    return docs.mapInArrow(score, schema)
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents whose text is likely good, with their columns unchanged."""
+    return score_quality(docs, fit_quality(docs)).where(F.col("quality") >= GOOD_FROM).select(docs.columns)
 
 
 def quality_per_document(docs: DataFrame) -> DataFrame:

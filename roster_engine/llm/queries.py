@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import fingerprints, licenses, mixing, ngram_join, pieces, quality, token_files, toxicity, warc
+from . import fingerprints, licenses, mixing, neighbours, ngram_join, pieces, quality, token_files, toxicity, warc
 from .storage import scratch_path
 
 
@@ -57,3 +57,9 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its shingle set and its group of near duplicates."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest other vectors of every twentieth vector, searched among all."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .scoring import with_text_score
 from .wordhash import ALPHANUMERIC, Words, iter_words
 
 #: About as many labelled texts are used for fitting at most; they are drawn by a hash of their id.
@@ -80,29 +81,19 @@ def fit_toxicity(
     return _fit(lists, rows.column("label").to_numpy())
 
 
-def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """One row per row: its id and `score`, from 0 to 1, higher where toxic is likelier.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
+    """The table with `toxicity` added, from 0 to 1, higher where toxic is likelier.
 
-    Texts without known terms, and null or empty ones, get the score of no terms.
-    Other columns are not read.
+    A column of that name is replaced. Texts without known terms, and null or
+    empty ones, get the score of no terms.
     """
-    source = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("text"))
+    table = np.zeros(1 << 20, dtype=bool)
+    table[model.terms & np.uint32((1 << 20) - 1)] = True
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(1 << 20, dtype=bool)
-        table[model.terms & np.uint32((1 << 20) - 1)] = True
-        for batch in batches:
-            scores = [np.zeros(0)]
-            for words in iter_words(batch.column(1), ALPHANUMERIC):
-                rows = len(words.bounds) - 1
-                row, term = _known_terms(words, model.terms, table)
-                scores.append(model.score(row, term, rows))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores))], names=["id", "score"])
+    def score(words: Words) -> np.ndarray:
+        return model.score(*_known_terms(words, model.terms, table), len(words.bounds) - 1)
 
-    kind = source.schema[0].dataType.simpleString()
-    return source.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_column)
+    return with_text_score(docs, "toxicity", score, text_column, ALPHANUMERIC)
 
 
 def held_out() -> F.Column:
@@ -113,11 +104,18 @@ def held_out() -> F.Column:
 def toxicity_per_document(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document: whether it was held out, its score, and 1 if the score is at least TOXIC_FROM."""
     model = fit_toxicity(docs, labels.where(~held_out()))
-    return score_toxicity(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    toxic = (F.col("toxicity") >= TOXIC_FROM).cast("int")
+    return score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), toxic.alias("predicted")
     )
 
 
+def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are not likely toxic, with their columns unchanged."""
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+
+
 def _term_hashes(words: Words) -> np.ndarray:
     """A row per kind of term, a column per word."""
     kinds = [words.hashes, *(words.prefix_hashes(n) for n in PREFIX_BYTES)]
