@@ -96,20 +96,20 @@ def _set_id(hashes: np.ndarray) -> int:
 
 def _links(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Linked pairs (a, b) of sets, enough to connect all that are linked."""
-    shared = materialize(_shared_ngrams(texts), "shared-ngrams")
     # A link needs three quarters of a set's n-grams to be shared with another set.
-    near = shared.groupBy("set_id").agg(F.sum(F.size("ngrams")).alias("m")).join(classes, "set_id").where("4 * m >= 3 * n")
-    near = materialize(near.select("set_id", "n", "m"), "near-sets")
-    parts = shared.join(near, "set_id").groupBy("set_id", "n", "m", "part")
-    parts = materialize(parts.agg(F.flatten(F.collect_list("ngrams")).alias("ngrams")), "near-set-parts")
+    shared = _shared_ngrams(texts).groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_list("ngrams"))).alias("ngrams"))
+    near = shared.withColumn("m", F.size("ngrams")).join(classes, "set_id").where("4 * m >= 3 * n")
+    near = materialize(near.select("set_id", "n", "m", "ngrams"), "near-sets")
+    own_part = lambda ngram: F.shiftrightunsigned(ngram, 32) % PARTS == F.col("part")
+    parts = near.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parts = materialize(parts.select("set_id", "n", "part", F.filter("ngrams", own_part).alias("ngrams")), "near-set-parts")
 
     # The first floor(n / 4) + 1 n-grams in global order; the n - m unshared ones come before all others.
-    first = F.slice(F.sort_array(F.flatten(F.collect_list("ngrams"))), F.lit(1), F.expr("int(floor(n / 4) + 1 - (n - m))"))
-    postings = parts.groupBy("set_id", "n", "m").agg(first.alias("first")).select(
-        "set_id", "n", "m", F.posexplode("first").alias("place", "ngram")
-    )
+    first = F.slice("ngrams", F.lit(1), F.expr("int(floor(n / 4) + 1 - (n - m))"))
+    postings = near.select("set_id", "n", "m", F.posexplode(first).alias("place", "ngram"))
     # No more than `left` n-grams can be shared with a set whose first common n-gram is this one.
-    postings = postings.select("ngram", "set_id", "n", (F.col("m") - F.col("place")).alias("left"), (F.col("m") / F.col("n")).alias("typical"))
+    left, typical = (F.col("m") - F.col("place")).alias("left"), (F.col("m") / F.col("n")).alias("typical")
+    postings = postings.select("ngram", "set_id", "n", left, typical)
     postings = materialize(postings, "near-set-postings")
 
     centre = F.max(F.struct("typical", "set_id", "n", "left")).alias("centre")
@@ -188,7 +188,7 @@ def _shared_ngrams(texts: DataFrame) -> DataFrame:
 
     pieces = texts.mapInArrow(cut, "fragment int, sets binary, lengths binary, low binary, high binary")
     return pieces.repartitionById(fragments, "fragment").mapInArrow(
-        number, "set_id bigint, part int, ngrams array<bigint>"
+        number, "set_id bigint, ngrams array<bigint>"
     )
 
 
@@ -234,5 +234,4 @@ def _numbered(
         own = np.append(starts, len(owner))[at : at + 10_001]
         lists = pa.ListArray.from_arrays(pa.array((own - own[0]).astype(np.int32)), pa.array(numbers[own[0] : own[-1]]))
         ids = pa.array(names[owner[own[:-1]]])
-        parts = pa.array(np.full(len(ids), fragment % PARTS, dtype=np.int32))
-        yield pa.RecordBatch.from_arrays([ids, parts, lists], names=["set_id", "part", "ngrams"])
+        yield pa.RecordBatch.from_arrays([ids, lists], names=["set_id", "ngrams"])
