@@ -29,7 +29,7 @@ from .wordhash import row_chunks, string_buffers
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words that a worker keeps. When there are more, those met last go: common words are met early.
-KEPT = 250_000
+KEPT = 400_000
 
 _SPACE = "▁"
 _END = object()
@@ -108,19 +108,19 @@ def piece_codec(model: bytes) -> PieceCodec:
 
 
 class _Words(dict):
-    """Ids by word; a new word is encoded when it is first asked for."""
+    """Ids by word, four bytes each; a new word is encoded when it is first asked for."""
 
     def __init__(self, codec: PieceCodec) -> None:
         super().__init__()
         self.codec = codec
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT:
             for old in list(self)[KEPT // 2 :]:
                 del self[old]
         ids = (self.codec.end,) if word is _END else self.codec.encode_word(_SPACE + word.replace(" ", _SPACE))
-        self[word] = ids
-        return ids
+        self[word] = found = np.array(ids, dtype="<i4").tobytes()
+        return found
 
 
 class PieceCodec:
@@ -147,7 +147,7 @@ class PieceCodec:
             self.names.append(piece)
             self.surfaces.append(surface)
         self.automaton.make_automaton()
-        self.beside: dict[tuple[int, int], bool] = {}
+        self.beside: dict[int, bool] = {}
         self.words = _Words(self)
         self._check(library)
 
@@ -169,8 +169,7 @@ class PieceCodec:
                 own = text.split(" ") if text else []
             own.append(_END)
             words.append(own)
-        found = map(self.words.__getitem__, chain.from_iterable(words))
-        ids = np.fromiter(chain.from_iterable(found), dtype=np.int32)
+        ids = np.frombuffer(b"".join(map(self.words.__getitem__, chain.from_iterable(words))), dtype="<i4")
         offsets = np.concatenate([[0], np.flatnonzero(ids == self.end) + 1]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
 
@@ -180,10 +179,10 @@ class PieceCodec:
         for end, match in self.automaton.iter(word):
             if last[end + 1] is None:
                 before = last[end + 1 - match[1]]
-                pair = (before[0] if before else -1, match[0])
-                fits = beside.get(pair)
+                left = before[0] if before else -1
+                fits = beside.get(left << 32 | match[0])
                 if fits is None:
-                    fits = self._stay_apart(*pair)
+                    fits = self._stay_apart(left, match[0])
                 if fits:
                     last[end + 1] = match
         ids, at = [], len(word)
@@ -211,9 +210,9 @@ class PieceCodec:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         fits = parts == wanted and (len(parts) == 1 or "".join(parts) not in scores)
-        if len(self.beside) >= 2 * KEPT:
+        if len(self.beside) >= KEPT:
             self.beside.clear()
-        self.beside[left, right] = fits
+        self.beside[left << 32 | right] = fits
         return fits
 
     def decode(self, ids: list[int]) -> str:

@@ -25,7 +25,7 @@ from .scoring import with_text_score
 from .wordhash import SPACED, Words, iter_words, mix, split_words
 
 #: About as many texts are used for fitting the scorer at most; they are drawn by a hash of their id.
-SAMPLE_TEXTS = 16_000
+SAMPLE_TEXTS = 8000
 FEATURES = 1024
 GOOD_FROM = 0.5
 

@@ -164,11 +164,9 @@ def _fit(lists: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
     chosen = np.sort(np.argsort(-chi, kind="stable")[: min(TERMS, int((chi > 0).sum()))])
     if not len(chosen):
         return none
-    place = np.full(len(terms), -1)
-    place[chosen] = np.arange(len(chosen))
-    term = place[np.searchsorted(terms, every)]
-    row = np.repeat(np.arange(n), sizes)[term >= 0]
-    term = term[term >= 0]
+    known = terms[chosen]
+    found = [np.flatnonzero(np.isin(known, own, assume_unique=True)) for own in lists]
+    term, row = np.concatenate(found), np.repeat(np.arange(n), [len(f) for f in found])
 
     values = [np.zeros(len(chosen)), np.random.default_rng(7).normal(0, 0.01, (len(chosen), FACTORS)), np.array(base)]
     first, second = ([np.zeros_like(v) for v in values] for _ in range(2))
@@ -186,4 +184,4 @@ def _fit(lists: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
             first[i] = 0.9 * first[i] + 0.1 * g
             second[i] = 0.99 * second[i] + 0.01 * g**2
             values[i] = values[i] - 0.05 * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-9)
-    return ToxicityModel(terms[chosen], values[0], values[1], float(values[2]))
+    return ToxicityModel(known, values[0], values[1], float(values[2]))
