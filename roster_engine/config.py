@@ -35,12 +35,6 @@ DEFAULT_EVENT = "Club Tournament Season"
 BLANK_NAME = " "
 NO_EMAIL = "NONE"
 
-# Upper bound on keyword rules turned into one column expression. The rules
-# table is configuration, a handful of rows; anything larger is rejected
-# rather than pulled to the driver.
-MAX_VENUE_RULES = 1000
-
-
 @dataclass(frozen=True)
 class RunConfig:
     """Parameters of one staffing run."""

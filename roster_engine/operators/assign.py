@@ -107,44 +107,52 @@ def ranked_signups(keyed_signups: DataFrame) -> DataFrame:
     )
 
 
-def match_slots(keyed_catalog: DataFrame, keyed_signups: DataFrame) -> DataFrame:
+# What the coverage reports need of a sign-up, besides its shift key.
+SITE_COLUMNS: tuple[str, ...] = ("job_location", "id")
+
+
+def match_pairs(keyed_catalog: DataFrame, keyed_signups: DataFrame) -> DataFrame:
     """Full outer join of ranked slots and ranked sign-ups on (key, rank).
 
     A row with both sides is a filled slot, a row with only the slot is an
     open slot and a row with only the sign-up is an unmatched sign-up. Slot
-    columns carry the prefix ``slot_``.
-
-    Only the key, the order columns and row_no take part in the ranking and
-    the (key, rank) join; the wide sign-up columns (descriptions, comments)
-    are joined back afterwards on the unique row_no, which spreads evenly.
-    Open slots have no row_no and skip that join, so they never pile up on
-    the null key.
+    columns carry the prefix ``slot_``. Of a sign-up there is only its
+    row_no, venue and person id, so that no wide text is ranked or shuffled.
     """
     slots = ranked_slots(keyed_catalog).select(
         *KEY_COLUMNS, "rank", *[F.col(c).alias(f"slot_{c}") for c in SLOT_COLUMNS]
     )
-    ranks = ranked_signups(keyed_signups.select(*KEY_COLUMNS, *SIGNUP_ORDER_COLUMNS)).select(
-        *KEY_COLUMNS, "rank", "row_no"
+    ranks = ranked_signups(keyed_signups.select(*KEY_COLUMNS, *SIGNUP_ORDER_COLUMNS, *SITE_COLUMNS)).select(
+        *KEY_COLUMNS, "rank", "row_no", *SITE_COLUMNS
     )
-    pairs = slots.join(ranks, [*KEY_COLUMNS, "rank"], "full_outer")
+    return slots.join(ranks, [*KEY_COLUMNS, "rank"], "full_outer")
+
+
+def match_slots(pairs: DataFrame, keyed_signups: DataFrame) -> DataFrame:
+    """The slots of `match_pairs`, each with all columns of its sign-up, or nulls.
+
+    Open slots have no row_no and skip the join, so they never pile up on
+    the null key.
+    """
+    slots = pairs.where(F.col("slot_catalog_row").isNotNull()).drop(*SITE_COLUMNS)
     people = keyed_signups.drop(*KEY_COLUMNS)
-    taken = pairs.where(F.col("row_no").isNotNull()).join(people, "row_no", "inner")
-    open_slots = pairs.where(F.col("row_no").isNull())
-    return taken.unionByName(open_slots, allowMissingColumns=True)
+    taken = slots.where(F.col("row_no").isNotNull()).join(people, "row_no", "inner")
+    return taken.unionByName(slots.where(F.col("row_no").isNull()), allowMissingColumns=True)
 
 
-def slot_assignments(matched: DataFrame) -> DataFrame:
+def slot_assignments(pairs: DataFrame) -> DataFrame:
     """One row per slot: catalog_row, copy_no and the row_no of its sign-up or null."""
-    return matched.where(F.col("slot_catalog_row").isNotNull()).select(
+    return pairs.where(F.col("slot_catalog_row").isNotNull()).select(
         F.col("slot_catalog_row").alias("catalog_row"),
         F.col("slot_copy_no").cast("int").alias("copy_no"),
         F.col("row_no"),
     )
 
 
-def unmatched_signups(matched: DataFrame) -> DataFrame:
+def unmatched_signups(pairs: DataFrame, keyed_signups: DataFrame) -> DataFrame:
     """Keyed sign-ups that got no slot, whether the shift is full or missing."""
-    return matched.where(F.col("slot_catalog_row").isNull())
+    left_over = pairs.where(F.col("slot_catalog_row").isNull()).select("row_no")
+    return keyed_signups.join(left_over, "row_no")
 
 
 def key_capacity(keyed_catalog: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roster_engine.config import BLANK_NAME, MAX_VENUE_RULES, NO_EMAIL, NULL_TOKENS
+from roster_engine.config import BLANK_NAME, NO_EMAIL, NULL_TOKENS
 from roster_engine.functions.clocks import format_clock, parse_clock, shift_hours
 from roster_engine.functions.identity import person_id
 from roster_engine.functions.text import null_if_token, timestamp_token, timestamp_token_count
@@ -83,42 +83,28 @@ def rule_flag(rule: str) -> str:
     return f"_rule_{rule}"
 
 
-def venue_expression(rules: DataFrame, task: Column) -> Column:
-    """Column giving the venue label of the first rule whose keyword is in `task`.
+def with_venue(signups: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `_venue`, the venue label of the first rule whose keyword is in `task`.
 
     Rules are tried in ascending rule_order; the keyword test is a
     case-sensitive substring test, so rule order wins over the position of
-    the keyword in the text. Null when no keyword occurs. The rules table is
-    configuration; it is read once, checked to be small, and compiled into
-    one CASE expression that every executor evaluates locally.
+    the keyword in the text. Null when no keyword occurs. The rules are
+    gathered into one ordered array, which a scalar subquery gives to every
+    task, so their number is not limited.
     """
-    rows = (
-        rules.select("rule_order", "keyword", "job_location")
-        .orderBy("rule_order")
-        .limit(MAX_VENUE_RULES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_VENUE_RULES:
-        raise ValueError(f"more than {MAX_VENUE_RULES} venue rules")
-    expr = None
-    for row in rows:
-        if row["keyword"] is None:
-            continue
-        hit = task.contains(F.lit(row["keyword"]))
-        label = F.lit(row["job_location"])
-        expr = F.when(hit, label) if expr is None else expr.when(hit, label)
-    if expr is None:
-        return F.lit(None).cast("string")
-    return expr
+    usable = rules.where(F.col("keyword").isNotNull())
+    rule = F.struct("rule_order", "keyword", "job_location")
+    ordered = usable.agg(F.sort_array(F.collect_list(rule)).alias("rules")).scalar()
+    fits = F.filter("_venue_rules", lambda r: F.col("task").contains(r["keyword"]))
+    return signups.withColumn("_venue_rules", ordered).select(*signups.columns, F.get(fits, 0)["job_location"].alias("_venue"))
 
 
 def annotate_signups(export: DataFrame, rules: DataFrame) -> DataFrame:
     """Filled export rows (non-null who) with derived values and rule flags."""
     filled = export.where(F.col("who").isNotNull())
     task = F.col("task")
-    annotated = filled.select(
+    annotated = with_venue(filled, rules).select(
         "*",
-        venue_expression(rules, task).alias("_venue"),
         parse_clock(F.col("start_time")).alias("_start_min"),
         parse_clock(F.col("end_time")).alias("_end_min"),
         timestamp_token_count(F.col("signup_time_gmt")).alias("_tokens"),

@@ -77,58 +77,47 @@ def fill_rates(counts: DataFrame) -> DataFrame:
     )
 
 
-def coverage_totals(roster: DataFrame, signups: DataFrame) -> DataFrame:
-    """The single 'All Days' / 'All Locations' row.
+def coverage_totals(site_rows: DataFrame, signups: DataFrame) -> DataFrame:
+    """The single 'All Days' / 'All Locations' row, on empty input too."""
+    return coverage_report(site_rows, signups).where(
+        (F.col("date") == TOTAL_DATE) & (F.col("job_location") == TOTAL_LOCATION)
+    )
+
 
-    Slot counts are sums over the roster; unique_volunteers counts distinct
-    who texts over all cleaned sign-ups, matched or not. Both sources are
-    folded into one global aggregate (a union, not a join), which also gives
-    a row on empty input.
+def coverage_report(site_rows: DataFrame, signups: DataFrame) -> DataFrame:
+    """Coverage per (date, venue) plus the total row; no per-day subtotals.
+
+    Each group's slot counts are added to its own row and to the total row,
+    so the slots are read once. The total's unique_volunteers counts distinct
+    who texts over all cleaned sign-ups, matched or not.
     """
-    slots = roster.select(
-        F.lit(1).alias("_slot"),
-        F.when(F.col("event").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("_filled"),
-        F.lit(None).cast("string").alias("_who"),
-    )
-    people = signups.select(
-        F.lit(0).alias("_slot"), F.lit(0).alias("_filled"), F.col("who").alias("_who")
+    groups = site_rows.groupBy("date", "job_location").agg(
+        F.count_distinct(F.col("id")).alias("people"),
+        F.count(F.col("event")).alias("filled"),
+        F.count(F.lit(1)).alias("total"),
     )
-    agg = slots.unionByName(people).agg(
-        F.coalesce(F.sum("_slot"), F.lit(0)).cast("bigint").alias("total_slots"),
-        F.coalesce(F.sum("_filled"), F.lit(0)).cast("bigint").alias("filled_slots"),
-        F.count_distinct(F.col("_who")).alias("unique_volunteers"),
+    row = lambda date, place, people: F.struct(
+        date.alias("date"), place.alias("job_location"), people.cast("bigint").alias("people"), "filled", "total"
     )
-    return agg.select(
+    everything = row(F.lit(TOTAL_DATE), F.lit(TOTAL_LOCATION), F.lit(0))
+    parts = groups.select(
+        F.explode(F.array(row(F.col("date"), F.col("job_location"), F.col("people")), everything)).alias("part")
+    ).select("part.*")
+    people = signups.agg(F.count_distinct("who").alias("people")).select(
         F.lit(TOTAL_DATE).alias("date"),
         F.lit(TOTAL_LOCATION).alias("job_location"),
-        F.col("unique_volunteers").cast("bigint").alias("unique_volunteers"),
-        "filled_slots",
-        (F.col("total_slots") - F.col("filled_slots")).alias("unfilled_slots"),
-        "total_slots",
-        _ratio(F.col("filled_slots"), F.col("total_slots")).alias("filled_percent"),
+        "people",
+        F.lit(0).cast("bigint").alias("filled"),
+        F.lit(0).cast("bigint").alias("total"),
     )
-
-
-def coverage_groups(roster: DataFrame) -> DataFrame:
-    """Per (date, venue): distinct people, filled, open and total slots, fill fraction."""
-    agg = roster.groupBy("date", "job_location").agg(
-        F.count_distinct(F.col("id")).alias("unique_volunteers"),
-        F.count(F.col("event")).alias("filled_slots"),
-        F.count(F.lit(1)).alias("total_slots"),
-    )
-    return agg.select(
+    summed = parts.unionByName(people).groupBy("date", "job_location")
+    summed = summed.agg(*[F.sum(c).alias(c) for c in ("people", "filled", "total")])
+    return summed.select(
         "date",
         "job_location",
-        F.col("unique_volunteers").cast("bigint").alias("unique_volunteers"),
-        F.col("filled_slots").cast("bigint").alias("filled_slots"),
-        (F.col("total_slots") - F.col("filled_slots")).cast("bigint").alias("unfilled_slots"),
-        F.col("total_slots").cast("bigint").alias("total_slots"),
-        _ratio(F.col("filled_slots"), F.col("total_slots")).alias("filled_percent"),
-    )
-
-
-def coverage_report(roster: DataFrame, signups: DataFrame) -> DataFrame:
-    """Coverage per (date, venue) plus the total row; no per-day subtotals."""
-    return coverage_groups(roster).unionByName(coverage_totals(roster, signups)).select(
-        *COVERAGE_COLUMNS
+        F.col("people").alias("unique_volunteers"),
+        F.col("filled").alias("filled_slots"),
+        (F.col("total") - F.col("filled")).alias("unfilled_slots"),
+        F.col("total").alias("total_slots"),
+        _ratio(F.col("filled"), F.col("total")).alias("filled_percent"),
     )

@@ -18,7 +18,8 @@ COMMENT_SEPARATOR = "\n"
 
 
 def _hours():
-    return F.coalesce(F.sum("hours_tracking"), F.lit(0.0)).cast("double")
+    # Decimals add up to the same sum in any order, so ties stay ties from run to run.
+    return F.coalesce(F.sum(F.col("hours_tracking").cast("decimal(28,9)")), F.lit(0)).cast("double")
 
 
 def _shifts():

@@ -53,6 +53,19 @@ def roster_rows(matched: DataFrame) -> DataFrame:
     )
 
 
+def site_rows(pairs: DataFrame) -> DataFrame:
+    """Per slot only what counts by date and venue need: date, job_location, event (null if open), id and row_no."""
+    filled = F.col("row_no").isNotNull()
+    venue = F.when(filled, F.col("job_location")).otherwise(F.col("slot_job_location"))
+    return pairs.where(F.col("slot_catalog_row").isNotNull()).select(
+        F.col("key_date").alias("date"),
+        title_case(venue).alias("job_location"),
+        F.when(filled, F.lit(1)).alias("event"),
+        "id",
+        "row_no",
+    )
+
+
 def checkin_roster(matched: DataFrame) -> DataFrame:
     """Roster rows with their 1-based position in schedule order.
 

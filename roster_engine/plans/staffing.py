@@ -9,13 +9,22 @@ coverage) share its plan, and the publishing run materialises it once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roster_engine.config import RunConfig
 from roster_engine.operators import assign, clean, coverage, people, roster, schedule, validate
-from roster_engine.sources.tables import read_shift_catalog, read_signup_export, read_venue_rules
+from roster_engine.sources.tables import (
+    read_catalog_csv,
+    read_shift_catalog,
+    read_signup_csv,
+    read_signup_export,
+    read_venue_rules,
+)
+
+Source = DataFrame | Callable[[], DataFrame]
 
 
 class StaffingPlan:
@@ -24,25 +33,53 @@ class StaffingPlan:
     def __init__(
         self,
         spark: SparkSession,
-        export: DataFrame,
-        catalog: DataFrame,
-        rules: DataFrame,
+        export: Source,
+        catalog: Source,
+        rules: Source,
         config: RunConfig = RunConfig(),
     ):
+        """Each source is a table, or a function that opens it, called on first use."""
         self.spark = spark
-        self.export = export
-        self.raw_catalog = catalog
-        self.rules = rules
+        self._sources = {"export": export, "catalog": catalog, "rules": rules}
         self.config = config
 
+    def _open(self, name: str) -> DataFrame:
+        source = self._sources[name]
+        return source if isinstance(source, DataFrame) else source()
+
+    @cached_property
+    def export(self) -> DataFrame:
+        return self._open("export")
+
+    @cached_property
+    def raw_catalog(self) -> DataFrame:
+        return self._open("catalog")
+
+    @cached_property
+    def rules(self) -> DataFrame:
+        return self._open("rules")
+
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, config: RunConfig = RunConfig()) -> "StaffingPlan":
         """Plan over the `signup_export`, `shift_catalog` and `venue_rules` tables in `root`."""
         return cls(
             spark,
-            read_signup_export(spark, root, config.null_tokens),
-            read_shift_catalog(spark, root),
-            read_venue_rules(spark, root),
+            lambda: read_signup_export(spark, root, config.null_tokens),
+            lambda: read_shift_catalog(spark, root),
+            lambda: read_venue_rules(spark, root),
+            config,
+        )
+
+    @classmethod
+    def from_csv(
+        cls, spark: SparkSession, signups: str, catalog: str, rules: DataFrame, config: RunConfig = RunConfig()
+    ) -> "StaffingPlan":
+        """Plan over the site's CSV export and the organisers' CSV shift sheet, each a file or a folder of files."""
+        return cls(
+            spark,
+            lambda: read_signup_csv(spark, signups, config.null_tokens),
+            lambda: read_catalog_csv(spark, catalog),
+            rules,
             config,
         )
 
@@ -83,13 +120,24 @@ class StaffingPlan:
     def keyed_catalog(self) -> DataFrame:
         return assign.with_catalog_key(self.catalog)
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """Slots and the sign-ups assigned to them, in few columns."""
+        return assign.match_pairs(self.keyed_catalog, self.keyed_signups)
+
     @cached_property
     def matched(self) -> DataFrame:
-        return assign.match_slots(self.keyed_catalog, self.keyed_signups)
+        """Every slot with all columns of its sign-up."""
+        return assign.match_slots(self.pairs, self.keyed_signups)
+
+    @cached_property
+    def site_rows(self) -> DataFrame:
+        """Every slot's date, venue and person, for counts."""
+        return roster.site_rows(self.pairs)
 
     @cached_property
     def unmatched(self) -> DataFrame:
-        return assign.unmatched_signups(self.matched)
+        return assign.unmatched_signups(self.pairs, self.keyed_signups)
 
     @cached_property
     def demand_capacity(self) -> DataFrame:
@@ -107,7 +155,7 @@ class StaffingPlan:
 
     # Reports --------------------------------------------------------------
     def coverage_report(self) -> DataFrame:
-        return coverage.coverage_report(self.roster_rows, self.signups)
+        return coverage.coverage_report(self.site_rows, self.signups)
 
     def signup_log(self) -> DataFrame:
         return schedule.signup_log(self.signups)

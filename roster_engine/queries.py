@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roster_engine.config import RunConfig
+from roster_engine.config import DEFAULT_EVENT, RunConfig
 from roster_engine.functions.clocks import shift_hours
 from roster_engine.functions.text import fold_case, timestamp_token, title_case
 from roster_engine.operators import assign, clean, coverage, people, roster, schedule, validate
+from roster_engine.plans.ingest import ingest_catalog, ingest_signups
 from roster_engine.plans.run import run_reports
 from roster_engine.plans.staffing import StaffingPlan
 from roster_engine.session import work_dir
+from roster_engine.sources.publish import publish_table
 from roster_engine.sources.snapshot import read_csv_snapshot, snapshot_table
 from roster_engine.sources.tables import (
     CATALOG_COLUMNS,
@@ -27,6 +29,7 @@ from roster_engine.sources.tables import (
     read_shift_catalog,
     read_signup_export,
     read_venue_rules,
+    table_path,
 )
 from roster_engine.streaming.coverage import COVERAGE, start_coverage_stream
 from roster_engine.streaming.ingest import CLEANED, read_stream_table, start_signup_ingest
@@ -42,14 +45,14 @@ def read_export(spark: SparkSession, root: str) -> DataFrame:
     return read_signup_export(spark, root)
 
 
-def signup_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Validated, cleaned sign-ups; fatal rows left out."""
-    return clean.published_signups(_plan(spark, root).signups)
+def signup_ingest(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Write the validated, cleaned sign-ups and, apart, the fatal rows' issues; the cleaned table."""
+    return ingest_signups(_plan(spark, root), work_dir(spark, "signup_ingest", root), strict)
 
 
-def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Valid catalog rows with parsed clocks and computed duration."""
-    return _plan(spark, root).catalog.select(*clean.CATALOG_CLEAN_COLUMNS)
+def catalog_ingest(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Write the valid catalog rows, with parsed clocks and duration, and, apart, the fatal rows' issues."""
+    return ingest_catalog(_plan(spark, root), work_dir(spark, "catalog_ingest", root), strict)
 
 
 def unfilled_jobs(spark: SparkSession, root: str) -> DataFrame:
@@ -131,19 +134,26 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     return validate.validation_summary(spark, _plan(spark, root).issues)
 
 
-def strict_validation_gate(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def strict_validation_gate(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
     """Fatal counts per source; raises when `strict` and any fatal row exists."""
     return _plan(spark, root).gate(strict)
 
 
+def fatal_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Fatal counts per source, without stopping on them."""
+    return strict_validation_gate(spark, root, strict=False)
+
+
 def quarantined_signups(spark: SparkSession, root: str) -> DataFrame:
-    """Fatal sign-up rows as read, with their fatal rules."""
-    return validate.quarantined_signups(_plan(spark, root).annotated_signups)
+    """Write and return the fatal sign-up rows as read, with their fatal rules."""
+    rows = validate.quarantined_signups(_plan(spark, root).annotated_signups)
+    return publish_table(spark, rows, work_dir(spark, "quarantine", root), "signups")
 
 
 def quarantined_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Fatal catalog rows as read, with their fatal rules."""
-    return validate.quarantined_catalog_rows(_plan(spark, root).annotated_catalog)
+    """Write and return the fatal catalog rows as read, with their fatal rules."""
+    rows = validate.quarantined_catalog_rows(_plan(spark, root).annotated_catalog)
+    return publish_table(spark, rows, work_dir(spark, "quarantine", root), "catalog")
 
 
 # Keys, slots and assignment -------------------------------------------------
@@ -174,7 +184,7 @@ def catalog_slots(spark: SparkSession, root: str) -> DataFrame:
 
 def slot_assignments(spark: SparkSession, root: str) -> DataFrame:
     """catalog_row, copy_no and the row_no assigned to the slot, or null."""
-    return assign.slot_assignments(_plan(spark, root).matched)
+    return assign.slot_assignments(_plan(spark, root).pairs)
 
 
 def unmatched_signups(spark: SparkSession, root: str) -> DataFrame:
@@ -253,28 +263,28 @@ def checkin_view(spark: SparkSession, root: str) -> DataFrame:
 
 def slot_counts(spark: SparkSession, root: str) -> DataFrame:
     """Filled and total slots per date and venue."""
-    return coverage.slot_counts(_plan(spark, root).roster_rows)
+    return coverage.slot_counts(_plan(spark, root).site_rows)
 
 
 def unique_people_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Distinct assigned people per date and venue."""
-    return coverage.unique_people_by_site(_plan(spark, root).roster_rows)
+    return coverage.unique_people_by_site(_plan(spark, root).site_rows)
 
 
 def approx_unique_volunteers_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct assigned people per date and venue."""
-    return coverage.approx_unique_people_by_site(_plan(spark, root).roster_rows)
+    return coverage.approx_unique_people_by_site(_plan(spark, root).site_rows)
 
 
 def fill_rates(spark: SparkSession, root: str) -> DataFrame:
     """Open slots and fill fraction per date and venue."""
-    return coverage.fill_rates(coverage.slot_counts(_plan(spark, root).roster_rows))
+    return coverage.fill_rates(coverage.slot_counts(_plan(spark, root).site_rows))
 
 
 def coverage_totals(spark: SparkSession, root: str) -> DataFrame:
     """The all-days, all-venues total row of the coverage report."""
     plan = _plan(spark, root)
-    return coverage.coverage_totals(plan.roster_rows, plan.signups)
+    return coverage.coverage_totals(plan.site_rows, plan.signups)
 
 
 def coverage_report(spark: SparkSession, root: str) -> DataFrame:
@@ -368,10 +378,17 @@ def snapshot_signup_export(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_snapshot(spark, path, SIGNUP_EXPORT_COLUMNS)
 
 
-def volunteer_reports_run(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def volunteer_reports_run(
+    spark: SparkSession, root: str, event: str = DEFAULT_EVENT, strict: bool = True, as_of: str | None = None
+) -> DataFrame:
     """The main run: gate, assign and publish the eight reports; rows per report."""
     out_root = f"{work_dir(spark, 'volunteer_reports_run', root)}/reports"
-    return run_reports(_plan(spark, root), out_root, strict=strict)
+    return run_reports(_plan(spark, root, RunConfig(event=event)), out_root, strict=strict, as_of=as_of)
+
+
+def lenient_reports_run(spark: SparkSession, root: str) -> DataFrame:
+    """The main run with fatal rows left out instead of stopping on them."""
+    return volunteer_reports_run(spark, root, strict=False)
 
 
 def signup_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -379,11 +396,10 @@ def signup_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "signup_stream_ingest", root)
     query = start_signup_ingest(
         spark,
-        root,
+        table_path(root, "signup_export"),
         read_venue_rules(spark, root),
         sink_root=f"{base}/sink",
         checkpoint_dir=f"{base}/checkpoint",
-        file_glob="signup_export.parquet",
     )
     query.awaitTermination()
     return read_stream_table(spark, f"{base}/sink", CLEANED).select(*clean.SIGNUP_COLUMNS)
@@ -394,12 +410,11 @@ def coverage_stream(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "coverage_stream", root)
     query = start_coverage_stream(
         spark,
-        root,
+        table_path(root, "signup_export"),
         read_shift_catalog(spark, root),
         read_venue_rules(spark, root),
         sink_root=f"{base}/sink",
         checkpoint_dir=f"{base}/checkpoint",
-        file_glob="signup_export.parquet",
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/sink/{COVERAGE}").select(*coverage.COVERAGE_COLUMNS)

@@ -50,12 +50,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
 
 
+def work_root(spark: SparkSession) -> str:
+    """The shared folder that outlives the Spark application, for results and stream progress.
+
+    This is the configured `spark.checkpoint.dir` itself. Spark adds a new
+    folder below it for each application, which `checkpoint_root` returns and
+    which only suits data that no later run needs. Without the setting, as in
+    tests, both are the same.
+    """
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A folder under the checkpoint root owned by one job over one source.
+    """A folder under the work root owned by one job over one source.
 
-    The same job over the same source always gets the same folder, so a
-    rerun replaces its earlier output and a restarted stream finds its
-    checkpoint.
+    The same job over the same source always gets the same folder, in every
+    application, so a rerun replaces its earlier output and a restarted
+    stream finds its progress. Files of a streamed source must not be
+    rewritten in place: a stream reads each file name once.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/roster_engine/{job}/{tag}"
+    return f"{work_root(spark).rstrip('/')}/roster_engine/{job}/{tag}"

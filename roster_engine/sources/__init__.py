@@ -1,6 +1,6 @@
 """Readers for the export, the catalog and the venue rules; CSV snapshots; publishing."""
 
-from roster_engine.sources.publish import publish_tables
+from roster_engine.sources.publish import publish_table, publish_tables, read_published
 from roster_engine.sources.snapshot import read_csv_snapshot, snapshot_table
 from roster_engine.sources.tables import (
     CATALOG_COLUMNS,
@@ -18,9 +18,11 @@ __all__ = [
     "CATALOG_COLUMNS",
     "SIGNUP_EXPORT_COLUMNS",
     "load_table",
+    "publish_table",
     "publish_tables",
     "read_catalog_csv",
     "read_csv_snapshot",
+    "read_published",
     "read_shift_catalog",
     "read_signup_csv",
     "read_signup_export",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roster_engine.config import NULL_TOKENS
@@ -104,24 +104,23 @@ CSV_READ_OPTIONS: dict[str, str] = {
 }
 
 
+def table_path(root: str, name: str) -> str:
+    """Where the Parquet table `name` lies under `root`; a file or a folder of part files."""
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan the Parquet table `name` stored under `root`."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(root, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def spread_scan(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal the rows round-robin over `partitions` partitions; None leaves the scan as it is.
 
-    A table stored as one file with one row group is read by a single task,
-    and every per-row step before the first shuffle then runs on one core.
-    Such a scan is dealt round-robin over the default parallelism. A large
-    table has at least that many splits already and is returned as it is,
-    so no shuffle is added where the scan is parallel.
+    Worth asking for when a table is stored as one file with one row group,
+    which a single task reads.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(partitions) if partitions else df
 
 
 def type_signup_export(raw: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
@@ -148,15 +147,15 @@ def type_signup_export(raw: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS)
 
 
 def read_signup_export(
-    spark: SparkSession, root: str, null_tokens: Iterable[str] = NULL_TOKENS
+    spark: SparkSession, root: str, null_tokens: Iterable[str] = NULL_TOKENS, partitions: int | None = None
 ) -> DataFrame:
-    """Read the `signup_export` Parquet table with its declared types."""
-    return type_signup_export(spread_scan(load_table(spark, root, "signup_export")), null_tokens)
+    """Read the `signup_export` Parquet table with its declared types (see `spread_scan` for `partitions`)."""
+    return type_signup_export(spread_scan(load_table(spark, root, "signup_export"), partitions), null_tokens)
 
 
-def read_shift_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Read the `shift_catalog` Parquet table as stored."""
-    return spread_scan(load_table(spark, root, "shift_catalog").select(*CATALOG_COLUMNS))
+def read_shift_catalog(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """Read the `shift_catalog` Parquet table as stored (see `spread_scan` for `partitions`)."""
+    return spread_scan(load_table(spark, root, "shift_catalog").select(*CATALOG_COLUMNS), partitions)
 
 
 def read_venue_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -164,33 +163,46 @@ def read_venue_rules(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "venue_rules").select("rule_order", "keyword", "job_location")
 
 
-def _bind_headers(df: DataFrame, headers: dict[str, str], order_col: str) -> DataFrame:
-    present = {c: c for c in df.columns}
-    cols = [F.col(f"`{h}`").alias(name) for h, name in headers.items() if h in present]
-    missing = [h for h in headers if h not in present]
+def _read_headered_csv(spark: SparkSession, path: str, headers: dict[str, str], order_col: str) -> DataFrame:
+    """A CSV file, or a folder of files continued in file-name order, bound by header name.
+
+    `order_col` numbers the rows in source order: a multi-line CSV file is
+    read by one task, so a row's place in its file is exact, and the file's
+    name comes first. The numbers increase with gaps.
+    """
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    missing = [h for h in headers if h not in raw.columns]
     if missing:
         raise ValueError(f"CSV export lacks columns: {', '.join(missing)}")
-    # File order: assigned at the scan, before any shuffle. Gaps are fine, only
-    # the order is used. A multi-line CSV file is read by one task, so the
-    # order within a file is exact.
-    return df.select(F.monotonically_increasing_id().alias(order_col), *cols)
+    named = raw.select(
+        *[F.col(f"`{h}`").alias(name) for h, name in headers.items()],
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_place"),
+    )
+    # One row per file: where its rows start, and where they are to start.
+    files = named.groupBy("_file").agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.withColumn("_start", F.coalesce(F.sum(F.expr("_last - _first + 1")).over(before), F.lit(0)))
+    placed = named.join(F.broadcast(starts.select("_file", "_first", "_start")), "_file")
+    return placed.select(F.expr("_place - _first + _start").alias(order_col), *headers.values())
 
 
 def read_signup_csv(
-    spark: SparkSession, path: str, null_tokens: Iterable[str] = NULL_TOKENS
+    spark: SparkSession, path: str, null_tokens: Iterable[str] = NULL_TOKENS, partitions: int | None = None
 ) -> DataFrame:
     """Read the volunteer site's CSV export by header name, with declared types."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    return type_signup_export(spread_scan(_bind_headers(raw, SIGNUP_CSV_HEADERS, "row_no")), null_tokens)
+    bound = _read_headered_csv(spark, path, SIGNUP_CSV_HEADERS, "row_no")
+    raw = bound.withColumns({c: F.lit(None).cast("string") for c in SIGNUP_EXPORT_COLUMNS if c not in bound.columns})
+    return type_signup_export(spread_scan(raw, partitions), null_tokens)
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the organisers' shift sheet exported as CSV, bound by header name."""
-    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
-    bound = spread_scan(_bind_headers(raw, CATALOG_CSV_HEADERS, "catalog_row"))
-    return bound.select(
-        *[
-            F.col(c).try_cast("int").alias(c) if c == "spots" else F.col(c)
-            for c in CATALOG_COLUMNS
-        ]
-    )
+def read_catalog_csv(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Read the organisers' shift sheet exported as CSV, bound by header name.
+
+    An empty task, venue or date is the empty text, as the sheet means it;
+    every other empty field is null.
+    """
+    bound = spread_scan(_read_headered_csv(spark, path, CATALOG_CSV_HEADERS, "catalog_row"), partitions)
+    shaped = {c: F.col(c) for c in CATALOG_COLUMNS} | {"spots": F.col("spots").try_cast("int").alias("spots")}
+    shaped |= {c: F.coalesce(c, F.lit("")).alias(c) for c in ("task", "job_location", "date")}
+    return bound.select(*[shaped[c] for c in CATALOG_COLUMNS])

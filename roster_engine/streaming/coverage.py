@@ -28,18 +28,17 @@ def coverage_from_cleaned(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
         "end_min", parse_clock(F.col("end_time"))
     )
     keyed_catalog = assign.with_catalog_key(clean.clean_catalog(clean.annotate_catalog(catalog)))
-    matched = assign.match_slots(keyed_catalog, assign.with_signup_key(signups))
-    return coverage.coverage_report(roster.roster_rows(matched), signups)
+    pairs = assign.match_pairs(keyed_catalog, assign.with_signup_key(signups))
+    return coverage.coverage_report(roster.site_rows(pairs), signups)
 
 
 def start_coverage_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     catalog: DataFrame,
     rules: DataFrame,
     sink_root: str,
     checkpoint_dir: str,
-    file_glob: str = "*.parquet",
     config: RunConfig = RunConfig(),
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -52,7 +51,7 @@ def start_coverage_stream(
         report = coverage_from_cleaned(cleaned, catalog)
         report.write.mode("overwrite").parquet(f"{root}/{COVERAGE}")
 
-    stream = export_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    stream = export_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         ingest_batch_writer(rules, root, config, after_batch=rebuild)
     ).option("checkpointLocation", checkpoint_dir)

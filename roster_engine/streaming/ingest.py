@@ -35,14 +35,13 @@ def read_stream_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def export_stream(
-    spark: SparkSession, source_dir: str, file_glob: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A streaming scan of the export's Parquet files in `source_dir`."""
-    sample = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir)
-    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", file_glob)
+    """A streaming scan of the export's Parquet files: `source` is a folder of them, or one file."""
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def ingest_batch_writer(
@@ -57,7 +56,7 @@ def ingest_batch_writer(
         typed = type_signup_export(batch, config.null_tokens)
         annotated = clean.annotate_signups(typed, rules)
         cleaned = clean.published_signups(clean.clean_signups(annotated, config.event))
-        fatal = validate.signup_issues(annotated.where(annotated["_fatal"]))
+        fatal = validate.signup_issues(annotated.where(annotated["_fatal"])).where("severity = 'fatal'")
         cleaned.write.mode("overwrite").parquet(batch_path(sink_root, CLEANED, batch_id))
         fatal.write.mode("overwrite").parquet(batch_path(sink_root, ISSUES, batch_id))
         if after_batch is not None:
@@ -68,11 +67,10 @@ def ingest_batch_writer(
 
 def start_signup_ingest(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     rules: DataFrame,
     sink_root: str,
     checkpoint_dir: str,
-    file_glob: str = "*.parquet",
     config: RunConfig = RunConfig(),
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -82,7 +80,7 @@ def start_signup_ingest(
     With `available_now` the query processes what has arrived and stops;
     otherwise it keeps running and picks up new files as they land.
     """
-    stream = export_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    stream = export_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(ingest_batch_writer(rules, sink_root, config)).option(
         "checkpointLocation", checkpoint_dir
     )

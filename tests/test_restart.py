@@ -16,6 +16,7 @@ from roster_engine.operators import clean
 from roster_engine.operators.validate import ValidationError
 from roster_engine.plans.run import run_reports
 from roster_engine.plans.staffing import StaffingPlan
+from roster_engine.sources.publish import read_published
 from roster_engine.sources.tables import SIGNUP_EXPORT_COLUMNS, type_signup_export
 from roster_engine.streaming.ingest import CLEANED, read_stream_table, start_signup_ingest
 from tests.helpers import catalog_df, export_df, rows_of, rules_df
@@ -103,4 +104,4 @@ def test_rerun_replaces_reports(spark, scratch_dir):
     first = publish()
     second = publish()
     assert first == second
-    assert spark.read.parquet(os.path.join(out, "checkin_view")).count() == first["checkin_view"]
+    assert read_published(spark, out, "checkin_view").count() == first["checkin_view"]
