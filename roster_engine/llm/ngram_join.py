@@ -97,7 +97,7 @@ def _set_id(hashes: np.ndarray) -> int:
 def _links(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Linked pairs (a, b) of sets, enough to connect all that are linked."""
     # A link needs three quarters of a set's n-grams to be shared with another set.
-    shared = _shared_ngrams(texts).groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_list("ngrams"))).alias("ngrams"))
+    shared = _shared_ngrams(texts).groupBy("set_id").agg(F.sort_array(F.collect_list("ngram")).alias("ngrams"))
     near = shared.withColumn("m", F.size("ngrams")).join(classes, "set_id").where("4 * m >= 3 * n")
     near = materialize(near.select("set_id", "n", "m", "ngrams"), "near-sets")
     own_part = lambda ngram: F.shiftrightunsigned(ngram, 32) % PARTS == F.col("part")
@@ -153,7 +153,7 @@ def _verified(pairs: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def _shared_ngrams(texts: DataFrame) -> DataFrame:
-    """Per set and fragment, the numbers of the n-grams that other sets have too.
+    """A row for each n-gram of each set that other sets have too: set_id and the n-gram's number.
 
     An n-gram's number has its frequency above its fragment and its place there, so
     numbers sort by frequency. The fragments follow the session's shuffle partitions.
@@ -188,7 +188,7 @@ def _shared_ngrams(texts: DataFrame) -> DataFrame:
 
     pieces = texts.mapInArrow(cut, "fragment int, sets binary, lengths binary, low binary, high binary")
     return pieces.repartitionById(fragments, "fragment").mapInArrow(
-        number, "set_id bigint, ngrams array<bigint>"
+        number, "set_id bigint, ngram bigint"
     )
 
 
@@ -227,11 +227,6 @@ def _numbered(
     numbers = (np.minimum(counts, 0x7FFF) << 48) | (fragment << 32) | np.arange(len(counts))
     shared = np.repeat(counts > 1, counts)
     owner, numbers = owner[shared], np.repeat(numbers, counts)[shared]
-    order = np.argsort(owner, kind="stable")
-    owner, numbers = owner[order], numbers[order]
-    starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.zeros(0, np.int64)
-    for at in range(0, len(starts), 10_000):
-        own = np.append(starts, len(owner))[at : at + 10_001]
-        lists = pa.ListArray.from_arrays(pa.array((own - own[0]).astype(np.int32)), pa.array(numbers[own[0] : own[-1]]))
-        ids = pa.array(names[owner[own[:-1]]])
-        yield pa.RecordBatch.from_arrays([ids, lists], names=["set_id", "ngrams"])
+    for at in range(0, len(owner), 100_000):
+        rows = slice(at, at + 100_000)
+        yield pa.RecordBatch.from_arrays([pa.array(names[owner[rows]]), pa.array(numbers[rows])], names=["set_id", "ngram"])

@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import ahocorasick
@@ -49,11 +49,10 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
     """
     with open(model, "rb") as f:
         data = f.read()
-    piece_codec(data)
     source = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = piece_codec(data)
+        codec = PieceCodec(data)  # for this task only: its words would fill an idle worker's memory
         for batch in batches:
             texts = batch.column(1)
             for row, stop in row_chunks(string_buffers(texts)[1]):
@@ -73,7 +72,7 @@ def decode_pieces(encoded: DataFrame, model: str, ids_column: str = "ids") -> Da
     kept = [i for i, c in enumerate(encoded.columns) if c != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = piece_codec(data)
+        codec = PieceCodec(data)
         for batch in batches:
             texts = pa.array([ids if ids is None else codec.decode(ids) for ids in _lists(batch.column(at))], pa.string())
             columns = [batch.column(i) for i in kept]
@@ -101,12 +100,6 @@ def _lists(column: pa.ListArray) -> Iterator[list[int] | None]:
         yield values[start:end].tolist() if ok else None
 
 
-@lru_cache(maxsize=2)
-def piece_codec(model: bytes) -> PieceCodec:
-    """One codec per worker and model, with the words that it has met."""
-    return PieceCodec(model)
-
-
 class _Words(dict):
     """Ids by word, four bytes each; a new word is encoded when it is first asked for."""
 
@@ -133,7 +126,7 @@ class PieceCodec:
         self.names: list[str] = []
         self.surfaces: list[str] = []
         self.byte_ids: dict[int, int] = {}
-        self.automaton = ahocorasick.Automaton()
+        self.ids: dict[str, int] = {}
         for i in range(library.get_piece_size()):
             piece, surface = library.id_to_piece(i), ""
             if library.is_byte(i):
@@ -143,13 +136,23 @@ class PieceCodec:
             elif not (library.is_control(i) or library.is_unknown(i) or library.is_unused(i)):
                 surface = piece.replace(_SPACE, " ")
                 self.scores[piece] = library.get_score(i)
-                self.automaton.add_word(piece, (i, len(piece)))
+                self.ids[piece] = i
             self.names.append(piece)
             self.surfaces.append(surface)
-        self.automaton.make_automaton()
         self.beside: dict[int, bool] = {}
         self.words = _Words(self)
-        self._check(library)
+        self.library = library
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds the pieces in a word; built when a word is first encoded."""
+        found = ahocorasick.Automaton()
+        for piece, i in self.ids.items():
+            found.add_word(piece, (i, len(piece)))
+        found.make_automaton()
+        self.__dict__["automaton"] = found
+        self._check(self.library)
+        return found
 
     def _check(self, library: sentencepiece.SentencePieceProcessor) -> None:
         if len(self.byte_ids) < 256 or any(_SPACE in p.lstrip(_SPACE) for p in self.scores):

@@ -45,7 +45,11 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#$%&*|!<>{}[]=+~^@_\\"))
 _MARKS = np.array([33 <= c < 127 and not chr(c).isalnum() for c in range(256)])
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
 _LETTER = _UPPER | np.isin(np.arange(256), np.arange(97, 123))
-_SHAPE = np.array([97 if c > 127 or 97 <= c < 123 else 65 if 65 <= c < 91 else 48 if 48 <= c < 58 else c for c in range(256)], np.uint8)
+#: The kind of each byte, as a byte itself: small letters a, capitals 1 (word hashes ignore case), digits 0.
+_SHAPE = np.arange(256, dtype=np.uint8)
+_SHAPE[[*range(97, 123), *range(128, 256)]] = ord("a")
+_SHAPE[65:91] = 1
+_SHAPE[48:58] = ord("0")
 
 
 @dataclass(frozen=True)
@@ -104,7 +108,7 @@ def long_enough(words: Words) -> np.ndarray:
 def shape_features(words: Words) -> np.ndarray:
     """Per text, the share of its words in each hashed class of shape and length.
 
-    A shape keeps the kinds of characters in order, runs joined: `Ab, c!!` has `Aa,` and `a!`.
+    A shape keeps the kinds of characters in order, runs joined: `Ab, c!!` has a capital, small letters and a comma, then small letters and a mark.
     Words equal to the one before make up a class of their own.
     """
     kinds = _SHAPE[words.data]
@@ -190,19 +194,27 @@ def _start() -> QualityModel:
     """A first guess: every fault is seen by its own labeller, which is rarely wrong about good texts."""
     n = len(LABELLERS)
     shares = np.tile([0.05, 0.5, 0.45], (n + 1, n, 1))
-    shares[0] = [0.005, 0.5, 0.495]
+    shares[0] = [0.002, 0.5, 0.498]
     shares[np.arange(1, n + 1), np.arange(n)] = [0.8, 0.1, 0.1]
     return QualityModel(shares, np.array([0.9] + [0.1 / n] * n), np.zeros(FEATURES), 0.0)
 
 
 def _estimate(patterns: np.ndarray, n: np.ndarray) -> QualityModel:
-    """Expectation-maximisation over vote patterns and how often each occurs."""
+    """Expectation-maximisation over vote patterns and how often each occurs.
+
+    Votes alone cannot tell a fault that one labeller sees from a labeller that
+    errs. So the share of bad votes on good texts is drawn to the first guess, by
+    as many made-up good texts as there are texts.
+    """
     model = start = _start()
     for _ in range(100):
         weights = model.kinds(patterns) * n
         seen = np.stack([weights @ (patterns == vote) for vote in range(3)], axis=2)
-        # One made-up text of the first guess keeps every share above 0.
+        # One more made-up text for each kind keeps shares above 0.
         shares = (seen + start.vote_shares) / (weights.sum(axis=1) + 1)[:, None, None]
+        wrong = (seen[0, :, 0] + n.sum() * start.vote_shares[0, :, 0]) / (weights[0].sum() + n.sum())
+        shares[0, :, 1:] *= ((1 - wrong) / shares[0, :, 1:].sum(axis=1))[:, None]
+        shares[0, :, 0] = wrong
         kinds = weights.sum(axis=1) + start.kind_shares
         model = replace(model, vote_shares=shares, kind_shares=kinds / kinds.sum())
     return model

@@ -63,3 +63,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest other vectors of every twentieth vector, searched among all."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+#: What `web_archive` returns, for DuckDB.
+WEB_ARCHIVE_SQL = """
+WITH payload AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
+), newest AS (
+    SELECT *, CASE WHEN payload_bytes >= 1000 THEN max(page_id) OVER (PARTITION BY payload_digest) END AS kept FROM payload
+)
+SELECT page_id, payload_bytes, payload_digest,
+    CASE WHEN kept > page_id THEN 'revisit' ELSE 'response' END AS record_type,
+    CASE WHEN kept > page_id THEN kept END AS refers_to
+FROM newest
+"""
