@@ -22,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roster_engine.functions.clocks import shift_hours
+from roster_engine.functions.clocks import parse_clock, shift_hours
 from roster_engine.functions.text import fold_case
+from roster_engine.operators.clean import with_venue
 from roster_engine.operators.ranking import running_total
 
 KEY_COLUMNS: tuple[str, ...] = ("key_date", "key_location", "key_start_min", "key_task")
@@ -244,6 +245,30 @@ def catalog_duplicate_keys(keyed_catalog: DataFrame) -> DataFrame:
     )
 
 
+def site_catalog_mismatches(export: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Shift keys that only the sign-up site or only the catalog has, with their rows.
+
+    Site rows include jobs nobody has taken. Both sides are counted per key in
+    one aggregate, where a null date equals only a null date.
+    """
+    site = with_venue(export, rules).where(F.col("_venue").isNotNull())
+    side = lambda df, venue, on_site, marked: with_catalog_key(
+        df.select("date", "task", venue.alias("job_location"), parse_clock(F.col("start_time")).alias("start_min"), marked.alias("marked"))
+    ).select(*KEY_COLUMNS, F.lit(on_site).alias("on_site"), "marked").where(F.col("key_start_min").isNotNull())
+    marked = F.col("website_updated").eqNullSafe("x")
+    rows = side(site, F.col("_venue"), 1, F.lit(None).cast("boolean")).unionByName(
+        side(catalog, F.col("job_location"), 0, marked)
+    )
+    keys = rows.groupBy(*KEY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("source_rows"),
+        F.min("on_site").alias("least"),
+        F.max("on_site").alias("most"),
+        F.bool_or("marked").alias("marked_updated"),
+    )
+    problem = F.when(F.col("most") == 1, "not_in_catalog").otherwise("not_on_site").alias("problem")
+    return keys.where("least = most").select(*KEY_COLUMNS, problem, "source_rows", "marked_updated")
+
+
 # Stored catalog duration 'H:MM:SS'.
 STORED_DURATION_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])\z"
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roster_engine.config import DEFAULT_EVENT, RunConfig
 from roster_engine.functions.clocks import shift_hours
 from roster_engine.functions.text import fold_case, timestamp_token, title_case
-from roster_engine.operators import assign, clean, coverage, people, roster, schedule, validate
+from roster_engine.operators import assign, clean, coverage, people, roster, schedule, validate, volunteers
 from roster_engine.plans.ingest import ingest_catalog, ingest_signups
 from roster_engine.plans.run import run_reports
 from roster_engine.plans.staffing import StaffingPlan
@@ -32,7 +32,7 @@ from roster_engine.sources.tables import (
     table_path,
 )
 from roster_engine.streaming.coverage import COVERAGE, start_coverage_stream
-from roster_engine.streaming.ingest import CLEANED, read_stream_table, start_signup_ingest
+from roster_engine.streaming.ingest import CLEANED, read_stream_table, start_signup_ingest, streamed_table
 
 
 def _plan(spark: SparkSession, root: str, config: RunConfig = RunConfig()) -> StaffingPlan:
@@ -363,6 +363,28 @@ def approx_distinct_people(spark: SparkSession, root: str) -> DataFrame:
     return people.approx_distinct_people(_plan(spark, root).signups)
 
 
+def checkin_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Assigned sign-ups with and without a check-in per date and venue, and the no-show rate."""
+    plan = _plan(spark, root)
+    return volunteers.checkin_attendance(plan.site_rows, plan.export)
+
+
+def volunteer_schedules(spark: SparkSession, root: str) -> DataFrame:
+    """Each volunteer's assigned shifts in order."""
+    return volunteers.volunteer_schedules(_plan(spark, root).roster)
+
+
+def overlapping_shifts_per_person(spark: SparkSession, root: str) -> DataFrame:
+    """Assigned slots that overlap another one of the same person and day."""
+    return volunteers.overlapping_shifts(_plan(spark, root).roster_rows)
+
+
+def site_catalog_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Shifts that only the sign-up site or only the catalog has."""
+    plan = _plan(spark, root)
+    return assign.site_catalog_mismatches(plan.export, plan.rules, plan.raw_catalog)
+
+
 # Jobs that write ------------------------------------------------------------------
 def refresh_shift_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot the shift catalog as headered CSV and read the snapshot back."""
@@ -393,10 +415,10 @@ def lenient_reports_run(spark: SparkSession, root: str) -> DataFrame:
 
 def signup_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the export into the cleaned table; return the table once caught up."""
-    base = work_dir(spark, "signup_stream_ingest", root)
+    base = work_dir(spark, "signup_stream", root)
     query = start_signup_ingest(
         spark,
-        table_path(root, "signup_export"),
+        streamed_table(table_path(root, "signup_export")),
         read_venue_rules(spark, root),
         sink_root=f"{base}/sink",
         checkpoint_dir=f"{base}/checkpoint",
@@ -407,10 +429,10 @@ def signup_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the export and keep coverage current; return coverage once caught up."""
-    base = work_dir(spark, "coverage_stream", root)
+    base = work_dir(spark, "live_coverage", root)
     query = start_coverage_stream(
         spark,
-        table_path(root, "signup_export"),
+        streamed_table(table_path(root, "signup_export")),
         read_shift_catalog(spark, root),
         read_venue_rules(spark, root),
         sink_root=f"{base}/sink",

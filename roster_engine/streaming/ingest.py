@@ -34,10 +34,19 @@ def read_stream_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return df.drop("batch_id")
 
 
+def streamed_table(path: str) -> str:
+    """A stream source for a table that may be one file or a folder of part files.
+
+    A stream takes a plain path for a folder. The last letter as a pattern
+    that only it fits makes Spark look up what is there.
+    """
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def export_stream(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A streaming scan of the export's Parquet files: `source` is a folder of them, or one file."""
+    """A streaming scan of the export's Parquet files: `source` is a folder of them, or a glob pattern."""
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

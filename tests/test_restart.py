@@ -5,19 +5,27 @@ Names and addresses are made up for the test.
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from roster_engine import queries
 from roster_engine.config import RunConfig
 from roster_engine.operators import clean
 from roster_engine.operators.validate import ValidationError
+from roster_engine.plans.ingest import FATAL_ISSUES, ingest_signups
 from roster_engine.plans.run import run_reports
 from roster_engine.plans.staffing import StaffingPlan
 from roster_engine.sources.publish import read_published
-from roster_engine.sources.tables import SIGNUP_EXPORT_COLUMNS, type_signup_export
+from roster_engine.sources.tables import (
+    CATALOG_CSV_HEADERS,
+    SIGNUP_CSV_HEADERS,
+    SIGNUP_EXPORT_COLUMNS,
+    type_signup_export,
+)
 from roster_engine.streaming.ingest import CLEANED, read_stream_table, start_signup_ingest
 from tests.helpers import catalog_df, export_df, rows_of, rules_df
 from tests.test_golden import EXPORT, RULES, SHIFTS
@@ -105,3 +113,62 @@ def test_rerun_replaces_reports(spark, scratch_dir):
     second = publish()
     assert first == second
     assert read_published(spark, out, "checkin_view").count() == first["checkin_view"]
+
+
+def test_streams_read_tables_of_several_files(spark, scratch_dir):
+    """A table as a folder of part files, streamed, then continued with another part."""
+    folder = os.path.join(scratch_dir, "season")
+    export = os.path.join(folder, "signup_export.parquet")
+    os.makedirs(export)
+    catalog_df(spark, SHIFTS).write.parquet(os.path.join(folder, "shift_catalog.parquet"))
+    rules_df(spark, RULES).write.parquet(os.path.join(folder, "venue_rules.parquet"))
+    _write_export_file(EXPORT[:3], os.path.join(export, "part-0.parquet"))
+    _write_export_file(EXPORT[3:], os.path.join(export, "part-1.parquet"))
+    assert queries.signup_stream_ingest(spark, folder).count() == 5
+    _write_export_file(MORE, os.path.join(export, "part-2.parquet"))
+    assert rows_of(queries.signup_stream_ingest(spark, folder)) == rows_of(queries.signup_ingest(spark, folder))
+    assert rows_of(queries.coverage_stream(spark, folder)) == rows_of(queries.coverage_report(spark, folder))
+
+
+def test_many_venue_rules(spark):
+    rules = [(i, f"({i})", f"Place {i}") for i in range(1500)] + [(1500, "Gate", "Late rule")]
+    export = type_signup_export(export_df(spark, [dict(EXPORT[0], row_no=i, task=f"Gate ({i})") for i in (0, 77, 1499, 1500)]))
+    found = clean.with_venue(export, rules_df(spark, rules)).select("row_no", "_venue").collect()
+    assert dict(map(tuple, found)) == {0: "Place 0", 77: "Place 77", 1499: "Place 1499", 1500: "Late rule"}
+
+
+def test_strict_ingest_writes_nothing(spark, scratch_dir):
+    plan = StaffingPlan(
+        spark, type_signup_export(export_df(spark, [EXPORT[0], MORE[1]])), catalog_df(spark, SHIFTS), rules_df(spark, RULES)
+    )
+    out = os.path.join(scratch_dir, "ingest")
+    with pytest.raises(ValidationError):
+        ingest_signups(plan, out, strict=True)
+    assert not os.path.exists(out)
+    assert ingest_signups(plan, out, strict=False).count() == 1
+    assert [r.rule for r in read_published(spark, out, FATAL_ISSUES).collect()] == ["bad_start_time"]
+
+
+def test_reports_from_csv_files(spark, scratch_dir):
+    """Exports in several files, with quoted commas, quotes and line breaks, give the same roster as the tables."""
+    signups, shifts = os.path.join(scratch_dir, "signups"), os.path.join(scratch_dir, "shifts")
+    rows = [dict(r, comment='two\nlines, "quoted"') for r in EXPORT]
+    for folder, headers, data, cut in (
+        (signups, SIGNUP_CSV_HEADERS, rows, 2), (shifts, CATALOG_CSV_HEADERS, SHIFTS, 3)
+    ):
+        os.makedirs(folder)
+        for name, part in (("a.csv", data[:cut]), ("b.csv", data[cut:])):
+            with open(os.path.join(folder, name), "w", newline="", encoding="utf-8") as f:
+                out = csv.writer(f)
+                out.writerow(headers)
+                out.writerows([[r.get(c) for c in headers.values()] for r in part])
+    rules = rules_df(spark, RULES)
+    plan = StaffingPlan.from_csv(spark, signups, shifts, rules, RunConfig(event="Cup"))
+    tables = StaffingPlan(
+        spark, type_signup_export(export_df(spark, rows)), catalog_df(spark, SHIFTS), rules, RunConfig(event="Cup")
+    )
+    assert rows_of(plan.roster) == rows_of(tables.roster)
+    reports = os.path.join(scratch_dir, "reports")
+    run_reports(plan, reports, strict=False, as_of="2024-10-01 09:30:00")
+    assert rows_of(read_published(spark, reports, "checkin_view")) == rows_of(tables.checkin_view())
+    assert read_published(spark, reports, "run_stamp").first()[0] == "2024/10/01 09:30:00"
