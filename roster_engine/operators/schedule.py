@@ -118,8 +118,10 @@ def parse_day(text: Column) -> Column:
 def late_signups(signups: DataFrame) -> DataFrame:
     """Per (date, venue): sign-ups, those recorded after the shift day, and how late.
 
-    A sign-up is late when its sign-up day is after its shift day. Sign-ups
-    whose either day is unreadable count in `signups` only. A grouped count
+    A sign-up is late when its sign-up day is after its shift day. Sign-up
+    times are GMT and shift days local, so one made on the evening of its
+    shift day may count as a day late, or one after midnight as in time.
+    Sign-ups whose either day is unreadable count in `signups` only. A grouped count
     with map-side combining, so a busy day is spread over many tasks.
     """
     days_late = F.datediff(parse_day(F.col("signup_date")), parse_day(F.col("date")))
