@@ -36,9 +36,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encoded_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of every document, with the text that they decode to."""
-    model = pieces.model_path()
-    encoded = pieces.encode_pieces(docs, model).withColumn("n_tokens", F.size("ids").cast("long"))
-    return pieces.decode_pieces(encoded, model).select("doc_id", "n_tokens", "ids", F.col("decoded").alias("text"))
+    encoded = pieces.encode_pieces(docs, pieces.model_path(), decode=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 
 STAGES = [

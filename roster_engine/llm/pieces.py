@@ -40,9 +40,14 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text", decode: bool = False
+) -> DataFrame:
     """One row per row: its id and `ids`, the text's piece ids with the end id last.
 
+    With `decode`, there is also `decoded`, the text that these ids stand for.
+    It costs less than a later `decode_pieces`, as the ids need not come back.
+
     Null and empty texts have the end id only. `model` is the path of a
     byte-fallback BPE model that leaves texts as they are before it splits them.
     Other columns are not read.
@@ -57,10 +62,13 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
             texts = batch.column(1)
             for row, stop in row_chunks(string_buffers(texts)[1]):
                 ids = codec.encode(texts[row:stop].to_pylist())
-                yield pa.RecordBatch.from_arrays([batch.column(0)[row:stop], ids], names=["id", "ids"])
+                columns = {"id": batch.column(0)[row:stop], "ids": ids}
+                if decode:
+                    columns["decoded"] = pa.array(map(codec.decode, _lists(ids)), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    kind = source.schema[0].dataType.simpleString()
-    return source.mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
+    schema = f"id {source.schema[0].dataType.simpleString()}, ids array<int>" + ", decoded string" * decode
+    return source.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids_column: str = "ids") -> DataFrame:
@@ -83,13 +91,11 @@ def decode_pieces(encoded: DataFrame, model: str, ids_column: str = "ids") -> Da
 
 def piece_round_trip(docs: DataFrame, model: str) -> DataFrame:
     """Per document: its number of ids, and digests of its ids and of the text decoded from them."""
-    encoded = encode_pieces(docs, model).select(
-        "*",
+    return encode_pieces(docs, model, decode=True).select(
+        "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-    )
-    return decode_pieces(encoded, model).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

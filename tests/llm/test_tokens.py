@@ -64,3 +64,11 @@ def test_files_hold_all_ids_in_document_order(spark):
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         assert stored[r.doc_id] == ids
         start += len(ids)
+
+
+def test_decoding_apart_gives_the_same_texts(spark):
+    docs = spark.createDataFrame([(1, "Two  words\nü 😀"), (2, None), (3, "plain text")], "doc_id long, text string")
+    encoded = pieces.encode_pieces(docs, pieces.model_path(), decode=True)
+    again = pieces.decode_pieces(encoded.withColumnRenamed("decoded", "first"), pieces.model_path())
+    found = {r.doc_id: (r["first"], r.decoded) for r in again.collect()}
+    assert found == {1: ("Two  words\nü 😀",) * 2, 2: ("", ""), 3: ("plain text",) * 2}
