@@ -125,27 +125,31 @@ class UnitCodec:
     """The tokenizer's ids of whole texts, with a memory of words.
 
     Byte-level BPE never joins across a space that a visible character follows,
-    so a text is cut there, and equal pieces are encoded once.
+    so a text is cut there, and equal pieces are encoded once. Added tokens such as
+    an end mark may take in text on both sides, so a text that holds one is not cut.
     """
 
     def __init__(self, tokenizer: bytes, end_id: int) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
-        self.tokenizer.encode_special_tokens = True
         self.end = end_id
         space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
         names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.leads_with_space = np.array([(name or "").startswith(space) for name in names])
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}  # four bytes per id
         self.uneven = re.compile(r" (?:\s|$)")
         self.even = re.compile(r"(?= \S)")
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, end ids included, and the number of ids of each text."""
-        units, counts = [], []
+        units, counts, whole = [], [], []
         for text in texts:
             if not text:
                 own = []
+            elif any(token in text for token in self.added):
+                own = ["\ud800" + text]
+                whole += own
             elif self.uneven.search(text):
                 own = self.even.split(text)
                 # As below: a unit's own leading space is left off, and a text's start is marked.
@@ -161,6 +165,8 @@ class UnitCodec:
                 del known[unit]
         self._learn(list(set(units).difference(known)))
         found = list(map(known.__getitem__, units))
+        for text in whole:  # whole texts seldom come again
+            known.pop(text, None)
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
         edges = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
         ids = np.frombuffer(b"".join(found), dtype="<u4")

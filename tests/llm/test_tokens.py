@@ -1,5 +1,6 @@
 """Token ids against the libraries, and round trips of the packed files."""
 
+import itertools
 import zlib
 from functools import cache
 
@@ -44,6 +45,20 @@ def test_token_ids_equal_the_library(texts):
     assert lengths.tolist() == [len(w) for w in wanted]
 
 
+def test_texts_with_an_added_token_equal_the_library():
+    """The texts are made up; some hold the tokenizer's own end mark."""
+    with open(token_files.tokenizer_path(), "rb") as f:
+        data = f.read()
+    library, codec = Tokenizer.from_str(data.decode()), token_files.UnitCodec(data, 0)
+    parts = ["<|endoftext|>", "<|endof", "text|>", " ", "\n", "the", " end"]
+    texts = [" <|endoftext|>", "the end", *map("".join, itertools.product(parts, repeat=4))]
+    ids, lengths = codec.encode(texts)
+    wanted = [[*found.ids, 0] for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert wanted[0] == [220, 50256, 0]
+    assert ids.tolist() == list(itertools.chain.from_iterable(wanted))
+    assert lengths.tolist() == [len(w) for w in wanted]
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 5000])
 @pytest.mark.parametrize("top", [1, 2, 50_257, 2**32])
 def test_packed_blocks_round_trip(n, top):
