@@ -1,8 +1,8 @@
 """Licence statements in texts: exact phrases, and blocks that contain a template.
 
 The second part is an exact set-similarity join of text blocks with templates. A
-block is a line; a longer line is cut into overlapping blocks. A block matches a
-template when it holds at least `threshold` of the template's distinct words.
+block is a line or the whole text; what is longer is cut into overlapping blocks, so
+a notice may run over several lines. A block matches a template when it holds at least `threshold` of the template's distinct words.
 Template words are ordered by how often they occur in the whole corpus, rarest
 first. Three filters then leave few blocks to compare, and lose none:
 
@@ -226,19 +226,19 @@ class _TemplatePlan:
 
 
 def _blocks(words: Words, row: int, i: int) -> Iterator[tuple[int, int]]:
-    """The blocks, as word ranges, that hold word i: its line, or half-overlapping parts of a long one."""
+    """The blocks, as word ranges, that hold word i: its line and its text, or half-overlapping parts of long ones."""
     low, high = words.offsets[row], words.offsets[row + 1]
     breaks = words.newlines
     at = int(np.searchsorted(breaks, words.start[i]))
     low = max(int(low), int(breaks[at - 1])) if at else int(low)
     high = min(int(high), int(breaks[at])) if at < len(breaks) else int(high)
-    first, last = np.searchsorted(words.start, [low, high]).tolist()
-    if last - first <= BLOCK_WORDS:
-        yield first, last
-        return
     half = BLOCK_WORDS // 2
-    own = (i - first) // half
-    for part in (own - 1, own):
-        if part >= 0:
-            yield first + part * half, min(first + part * half + BLOCK_WORDS, last)
+    for first, last in (np.searchsorted(words.start, [low, high]).tolist(), words.bounds[row : row + 2].tolist()):
+        if last - first <= BLOCK_WORDS:
+            yield first, last
+            continue
+        own = (i - first) // half
+        for part in (own - 1, own):
+            if part >= 0:
+                yield first + part * half, min(first + part * half + BLOCK_WORDS, last)
 

@@ -46,16 +46,20 @@ def test_licences_by_phrase_and_by_template(spark):
         3: "text " * 300 + "ALL rights reserved. " + "text " * 300,
         4: "This work is licensed under the GNU General Public License, version 3.",
         5: "under the mit. license mit",
+        6: "word\n" * 90 + "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software",
+        7: "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
     }
     rows = licenses.licenses_per_document(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     found = {r.doc_id: (r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in rows}
     assert found == {
         0: (2, 1, 7, "mit", "mit"),
         1: (1, 0, 0, "apache-2", "apache-2"),
-        2: (0, None, None, "", ""),
+        2: (0, None, None, "", "all-rights-reserved"),
         3: (0, None, None, "", "all-rights-reserved"),
         4: (0, None, None, "", "gpl-3"),
         5: (1, 0, 0, "mit", "mit"),
+        6: (0, None, None, "", "mit"),
+        7: (0, None, None, "", "bsd"),
     }
 
 
