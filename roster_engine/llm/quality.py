@@ -35,7 +35,7 @@ LABELLERS = {
     "capitals": (-1.0, 0.30),  # share of A-Z among ASCII letters
     "symbols": (-1.0, 0.04),  # share of bytes that are rare in prose
     "repeats": (-1.0, 0.10),  # share of words equal to the one before
-    "long_words": (0.80, 0.92),  # share of words of over three bytes; prose has many short ones
+    "long_words": (0.80, 0.92),  # share of words of over three characters; prose has many short ones
     "marks_per_word": (0.35, 0.60),  # punctuation marks for each word
 }
 #: Shorter texts get no votes, and their scores are drawn towards the share of good texts.
@@ -50,6 +50,11 @@ _SHAPE = np.arange(256, dtype=np.uint8)
 _SHAPE[[*range(97, 123), *range(128, 256)]] = ord("a")
 _SHAPE[65:91] = 1
 _SHAPE[48:58] = ord("0")
+#: By a byte and the next: whether a character starts there. Those of scripts that put no spaces between words are
+#: left out (Thai to Myanmar, Khmer, Chinese and Japanese), as what stands between two spaces is no word there.
+_STARTS = np.repeat(np.arange(256) & 0xC0 != 0x80, 256)
+for _first, _last in ("\u0e00\u107f", "\u1780\u17ff", "\u3000\u9fff"):
+    _STARTS[int.from_bytes(_first.encode()[:2]) : int.from_bytes(_last.encode()[:2]) + 1] = False
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,7 @@ def measures(words: Words) -> np.ndarray:
             total(_UPPER) / np.maximum(1, total(_LETTER)),
             total(_SYMBOLS) / np.maximum(1, np.diff(words.offsets)),
             _sums(again, words.bounds) / n,
-            _sums((words.end - words.start > 3).astype(np.int64), words.bounds) / n,
+            _sums((_lengths(words) > 3).astype(np.int64), words.bounds) / n,
             total(_MARKS) / n,
         ]
     )
@@ -119,7 +124,7 @@ def shape_features(words: Words) -> np.ndarray:
     shapes = split_words(0, kinds[keep], offsets, SPACED).hashes
     again = np.zeros(len(shapes), dtype=np.uint64)
     again[1:] = words.hashes[1:] == words.hashes[:-1]
-    length = np.digitize(words.end - words.start, [4, 13]).astype(np.uint64)
+    length = np.digitize(_lengths(words), [4, 13]).astype(np.uint64)
     place = (mix(np.where(again == 1, again, shapes + length)) % np.uint64(FEATURES)).astype(np.int64)
     counts, rows = np.diff(words.bounds), len(words.bounds) - 1
     row = np.repeat(np.arange(rows), counts)
@@ -186,6 +191,14 @@ def quality_per_document(docs: DataFrame) -> DataFrame:
     return scored.select("doc_id", "quality", (F.col("quality") >= GOOD_FROM).alias("kept"))
 
 
+def _lengths(words: Words) -> np.ndarray:
+    """Characters of each word."""
+    pairs = words.data.astype(np.uint16) << 8
+    pairs[:-1] |= words.data[1:]
+    before = np.concatenate([[0], np.cumsum(_STARTS[pairs])])
+    return before[words.end] - before[words.start]
+
+
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
 

@@ -22,6 +22,25 @@ def test_quality_finds_faults_without_labels(spark):
     assert sum(not found[i] for i, _, good in rows if not good) >= 0.9 * 150
 
 
+def test_quality_keeps_clean_prose_in_other_scripts(spark):
+    """Made-up texts of common words; Chinese and Thai put spaces between phrases only."""
+    scripts = [
+        "في من على إلى أن هذا التي كان عن مع كل بعد بين هو هي ما لا قد المدينة الكتاب الناس العمل اليوم البيت",
+        "של את על לא זה הוא היא עם כל אני גם כי אם או יש אין בית ספר ילדים היום אנשים עבודה מדינה חדשה",
+        "के में है की और से का को यह वह पर था एक नहीं लिए साथ बच्चे किताब शहर लोगों पानी सुबह स्कूल काम",
+        "今天天气很好 我们一起去学校 他在图书馆看书 城市里有很多人 孩子们喜欢喝水 明天早上再见",
+        "วันนี้อากาศดีมาก เราไปโรงเรียนด้วยกัน เขาอ่านหนังสือที่บ้าน เด็กชอบดื่มน้ำ ในเมืองมีคนมาก",
+    ]
+    draw = random.Random(4)
+    rows = [(i, prose(draw, 80) if i % 10 else prose(draw, 80).upper()) for i in range(1000)]
+    for i in range(250):
+        runs = ["".join(draw.choices(scripts[i % 5].split(), k=3 if i % 5 > 2 else 1)) for _ in range(80)]
+        rows.append((1000 + i, " ".join(runs)))
+    found = {r.doc_id: r.kept for r in quality.quality_per_document(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [sum(found[1000 + i] for i in range(k, 250, 5)) for k in range(5)] == [50] * 5
+    assert sum(not found[i] for i in range(0, 1000, 10)) >= 90
+
+
 def test_toxicity_learns_pairs(spark):
     """Made-up marks: text is toxic where `zork` meets `gruppa`, harmless where either stands alone."""
     draw = random.Random(2)
