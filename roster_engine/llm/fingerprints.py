@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from .wordhash import rolling_hashes
 
-GRAM_BYTES = 32
-WINDOW = 100
+#: Together they find shared runs of 15 bytes, about three words, so that short texts can be compared too.
+GRAM_BYTES = 8
+WINDOW = 8
+#: Compared texts are handed on after about so many bytes, as their hashes take several times the room.
+BATCH_BYTES = 1 << 22
 
 #: A key holds 40 bits of hash above 24 bits of position, counted from the right.
 _LOW = np.uint64((1 << 24) - 1)
@@ -94,17 +97,20 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, done = None, False
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for id_, ahead, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "ahead", "text"))):
                 if done:
                     break
                 current = (id_, text, winnow(text))
                 if held:
                     rows.append(_compared(*held, current[1], current[2][0]))
+                    size += len(held[1])
                 held, done = current, ahead
+                if size >= BATCH_BYTES:
+                    yield _compared_batch(rows)
+                    rows, size = [], 0
             if rows:
-                columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), _COMPARED_ARROW)]
-                yield pa.RecordBatch.from_arrays(columns, schema=_COMPARED_ARROW)
+                yield _compared_batch(rows)
 
     return ordered.mapInArrow(compare, _COMPARED)
 
@@ -139,6 +145,11 @@ _COMPARED_ARROW = pa.schema(
 )
 
 
+def _compared_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), _COMPARED_ARROW)]
+    return pa.RecordBatch.from_arrays(columns, schema=_COMPARED_ARROW)
+
+
 def _compared(id_: int, text: str, kept: tuple[np.ndarray, np.ndarray], after: str, after_hashes: np.ndarray) -> tuple:
     half = len(text) // 2
     edited = text[: len(text) - half] + after[:half]

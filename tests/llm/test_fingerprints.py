@@ -30,6 +30,13 @@ def test_shared_passage_is_found():
     assert set(winnow("a" * 300 + passage + "b" * 300)[0]) & set(winnow("c" * 77 + passage + "d" * 200)[0])
 
 
+def test_short_texts_are_near_their_edited_half(spark):
+    texts = ["Bring gloves and water for all", "0123456789" * 4, "The gate on the north side opens at nine, " * 2, "zyxwvutsrqponmlkjihgfedcba" * 3]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = fingerprints_per_document(docs).collect()
+    assert len(found) == 4 and all(0 < r.near_edited < 1 for r in found)
+
+
 def test_next_document_by_descending_id(spark):
     texts = {i: TEXT[i * 7 : i * 7 + 40 * (i % 9)] for i in range(60)} | {70: None, 71: TEXT, 72: TEXT}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
