@@ -1,7 +1,8 @@
 """Web pages as WARC records, kept in a table of chunks.
 
 An archive is a Parquet table. Its rows are pieces of records: the record's id, the
-chunk's number and the chunk's bytes. The chunks of a record, one after another, are
+chunk's number and the chunk's bytes. Rows that repeat a page's id give records of the
+same id, so each written record also has a number of its own. The chunks of a record, one after another, are
 exactly its bytes in a .warc file, so a record of any size is written and read in
 steps of `chunk_bytes`. Each chunk also carries the SHA-1 of the payload up to its end.
 
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ WARC_DATE = "2025-01-01T00:00:00Z"
 
 _ID = "urn:page:"
 _END = b"\r\n\r\n"
-_CHUNKS = "record_id string, chunk_no int, chunked boolean, data binary, payload_sha1 string"
+_CHUNKS = "record_id string, chunk_no int, chunked boolean, data binary, payload_sha1 string, record_no bigint"
 _RECORDS = (
     "record_id string, url string, record_type string, refers_to string, payload_bytes bigint, payload_digest string"
 )
@@ -63,14 +65,15 @@ def write_archive(
     revisits = large.join(originals, "digest").where("id < refers_to").distinct()
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = _Rows(_CHUNKS_ARROW, chunk_bytes)
+        out, record_no = _Rows(_CHUNKS_ARROW, chunk_bytes), TaskContext.get().partitionId() << 33
         for batch in batches:
             for id_, url, body, digest, refers_to in zip(*(batch.column(i) for i in range(5))):
+                record_no += 1
                 for row in _record_chunks(
                     id_.as_py(), url.as_py(), memoryview(body.as_buffer()), digest.as_py(), refers_to.as_py(),
                     chunk_bytes, date,
                 ):
-                    yield from out.add(row, len(row[3]))
+                    yield from out.add((*row, record_no), len(row[3]))
         yield from out.flush()
 
     joined = rows.join(revisits, ["id", "digest"], "left").select("id", "url", "payload", "digest", "refers_to")
@@ -86,7 +89,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.schema(_CHUNKS).parquet(path)
     # Only records of several chunks need their rows brought together.
-    several = rows.where("chunked").repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
+    record = ["record_id", "record_no"]
+    several = rows.where("chunked").repartition(*record).sortWithinPartitions(*record, "chunk_no")
     columns = ["record_id", "chunk_no", "data"]
     ordered = rows.where("not chunked").select(columns).union(several.select(columns))
     return ordered.mapInArrow(_read_records, _RECORDS)
@@ -112,6 +116,7 @@ _CHUNKS_ARROW = pa.schema(
         ("chunked", pa.bool_()),
         ("data", pa.binary()),
         ("payload_sha1", pa.string()),
+        ("record_no", pa.int64()),
     ]
 )
 _RECORDS_ARROW = pa.schema(

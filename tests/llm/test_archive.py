@@ -36,6 +36,15 @@ def test_chunks_join_to_whole_records(spark):
     assert {r.record_id: r.payload_bytes for r in warc.read_archive(spark, path).collect()} == {"urn:page:1": 10_000, "urn:page:2": 1000}
 
 
+def test_repeated_pages_of_several_chunks_stay_apart(spark):
+    payload = "".join(map(str, range(800)))[:2100]
+    pages = spark.createDataFrame([(1, "u", payload, ""), (1, "u", payload, ""), (1, "v", payload[::-1], "")], SCHEMA)
+    path = scratch_path(spark, "archive")
+    warc.write_archive(pages, path, chunk_bytes=1000)
+    found = warc.read_archive(spark, path).collect()
+    assert sorted((r.record_id, r.url, r.payload_bytes) for r in found) == [("urn:page:1", u, 2100) for u in "uuv"]
+
+
 def test_damaged_payload_is_found(spark):
     path = scratch_path(spark, "archive")
     warc.write_archive(spark.createDataFrame([(1, "u", "good", "")], SCHEMA), path)
