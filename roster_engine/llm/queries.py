@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import fingerprints, licenses, mixing, neighbours, ngram_join, pieces, quality, token_files, toxicity, warc
+from . import (
+    collocations, fingerprints, licenses, line_index, mixing, neighbours, ngram_join, pieces, quality, token_files, toxicity, warc,
+)
 from .storage import scratch_path
 
 
@@ -65,6 +67,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together, best first."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps when lines that ten or more documents share are dropped."""
+    return line_index.line_report(_table(spark, folder, "documents"))
+
+
 #: What `web_archive` returns, for DuckDB.
 WEB_ARCHIVE_SQL = """
 WITH payload AS (
