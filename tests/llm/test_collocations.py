@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
+from roster_engine.llm import collocations as module
 from roster_engine.llm.collocations import collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase string"
@@ -48,7 +51,9 @@ def made_up_rows():
     return rows + [(None, "en"), ("", None), (" . ", "xx"), ("!", "en"), ("one", "yy")] + [("a b a b a b a b a b " * 30, "hot")]
 
 
-def test_equals_plain_counts(spark):
+@pytest.mark.parametrize("common", [3, 1000])
+def test_equals_plain_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(module, "COMMON_WORDS", common)
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, *r, "clash") for i, r in enumerate(rows)], SCHEMA).repartition(5)
     for most, top in ((3, 2000), (4, 7)):
