@@ -37,8 +37,13 @@ NO_EMAIL = "NONE"
 
 @dataclass(frozen=True)
 class RunConfig:
-    """Parameters of one staffing run."""
+    """Parameters of one staffing run.
+
+    `priority` names the sign-up columns that decide who gets a slot of an overbooked shift. None is
+    the usual order, by task and first name; `assign.FIRST_COME` goes by sign-up time.
+    """
 
     event: str = DEFAULT_EVENT
     null_tokens: tuple[str, ...] = field(default=NULL_TOKENS)
     strict: bool = True
+    priority: tuple[str, ...] | None = None

@@ -7,10 +7,11 @@ the n-th slot takes the n-th sign-up, with
 * slots ordered by job_location, task, catalog_row, copy_no, and
 * sign-ups ordered by task, first_name, row_no
 
-(exact text, code point order). That makes the assignment an equi-join on
-(key, rank): ranks are unique inside a key, so the join never fans out and
-a hot key spreads evenly over the join's partitions. Ranks come from
-`running_total`, which also stays parallel for hot keys.
+(exact text, code point order), unless another priority is asked for. All
+sign-ups are numbered once, ordered by key and priority, so a key's sign-ups
+have consecutive places. A slot finds its own by adding its rank in the key
+to the key's first place. That makes the assignment an equi-join on one
+number: it never fans out, and a hot key spreads evenly over its partitions.
 
 Slots are not ranked one by one: each catalog row gets the running sum of
 positive spots before it in its key, and its copies are numbered from there
@@ -19,13 +20,15 @@ when the row is exploded, which is a per-row step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roster_engine.functions.clocks import parse_clock, shift_hours
 from roster_engine.functions.text import fold_case
 from roster_engine.operators.clean import with_venue
-from roster_engine.operators.ranking import running_total
+from roster_engine.operators.ranking import global_position, running_total, running_totals
 
 KEY_COLUMNS: tuple[str, ...] = ("key_date", "key_location", "key_start_min", "key_task")
 
@@ -95,38 +98,40 @@ def ranked_slots(keyed_catalog: DataFrame) -> DataFrame:
 
 
 # Sign-up columns that order a key's sign-ups; row_no makes the order total.
-SIGNUP_ORDER_COLUMNS: tuple[str, ...] = ("task", "first_name", "row_no")
-
-
-def ranked_signups(keyed_signups: DataFrame) -> DataFrame:
-    """Keyed sign-ups with `rank`, their place in the key's assignment order."""
-    return running_total(
-        keyed_signups,
-        KEY_COLUMNS,
-        [F.col(c).asc() for c in SIGNUP_ORDER_COLUMNS],
-        "rank",
-    )
-
+ALPHABETICAL: tuple[str, ...] = ("task", "first_name", "row_no")
+FIRST_COME: tuple[str, ...] = ("signup_date", "signup_time", "row_no")
 
 # What the coverage reports need of a sign-up, besides its shift key.
 SITE_COLUMNS: tuple[str, ...] = ("job_location", "id")
 
 
-def match_pairs(keyed_catalog: DataFrame, keyed_signups: DataFrame) -> DataFrame:
-    """Full outer join of ranked slots and ranked sign-ups on (key, rank).
+def match_pairs(
+    keyed_catalog: DataFrame, keyed_signups: DataFrame, priority: Sequence[str] = ALPHABETICAL
+) -> DataFrame:
+    """Full outer join of slots and sign-ups: in each key, the n-th slot takes the n-th sign-up.
 
-    A row with both sides is a filled slot, a row with only the slot is an
-    open slot and a row with only the sign-up is an unmatched sign-up. Slot
-    columns carry the prefix ``slot_``. Of a sign-up there is only its
-    row_no, venue and person id, so that no wide text is ranked or shuffled.
+    `priority` names the sign-up columns that decide who comes first, ascending; the last one must be
+    unique. A row with both sides is a filled slot, a row with only the slot is an open slot and a row
+    with only the sign-up is an unmatched sign-up. Slot columns carry the prefix ``slot_``. Of a
+    sign-up there is only its row_no, venue and person id, so that no wide text is ranked or shuffled.
     """
-    slots = ranked_slots(keyed_catalog).select(
-        *KEY_COLUMNS, "rank", *[F.col(c).alias(f"slot_{c}") for c in SLOT_COLUMNS]
+    narrow = keyed_signups.select(*dict.fromkeys([*KEY_COLUMNS, *SITE_COLUMNS, "row_no", *priority]))
+    order = [F.col(c).asc_nulls_first() for c in [*KEY_COLUMNS, *priority]]
+    placed = global_position(narrow, order, "_place").select(*KEY_COLUMNS, *SITE_COLUMNS, "row_no", "_place")
+    starts = placed.groupBy(*KEY_COLUMNS).agg(F.min("_place").alias("_start"), F.count("*").alias("_signups"))
+
+    slots = ranked_slots(keyed_catalog.join(starts, list(KEY_COLUMNS), "left"))
+    # A slot beyond the key's sign-ups gets a place that nobody has, different ones to spread the join.
+    nobody = -1 - F.pmod(F.hash("catalog_row", "copy_no"), F.lit(1 << 30)).cast("long")
+    place = F.when(F.col("rank") <= F.col("_signups"), F.col("_start") + F.col("rank") - 1).otherwise(nobody)
+    slots = slots.select(
+        place.alias("_place"), *[F.col(c).alias(f"_{c}") for c in KEY_COLUMNS],
+        *[F.col(c).alias(f"slot_{c}") for c in SLOT_COLUMNS],
     )
-    ranks = ranked_signups(keyed_signups.select(*KEY_COLUMNS, *SIGNUP_ORDER_COLUMNS, *SITE_COLUMNS)).select(
-        *KEY_COLUMNS, "rank", "row_no", *SITE_COLUMNS
+    return slots.join(placed, "_place", "full_outer").select(
+        *[F.coalesce(c, f"_{c}").alias(c) for c in KEY_COLUMNS],
+        *[f"slot_{c}" for c in SLOT_COLUMNS], "row_no", *SITE_COLUMNS,
     )
-    return slots.join(ranks, [*KEY_COLUMNS, "rank"], "full_outer")
 
 
 def match_slots(pairs: DataFrame, keyed_signups: DataFrame) -> DataFrame:
@@ -188,25 +193,43 @@ def shift_demand_capacity(keyed_catalog: DataFrame, keyed_signups: DataFrame) ->
     )
 
 
-def unmatched_by_reason(unmatched: DataFrame, keyed_catalog: DataFrame) -> DataFrame:
+def unmatched_by_reason(pairs: DataFrame, keyed_catalog: DataFrame) -> DataFrame:
     """Unmatched sign-ups per (date, venue, reason): 'no_shift' or 'shift_full'.
 
-    Unmatched rows are first counted per key, then joined with the per-key
-    capacity, so the join sees one row per key on each side.
+    They are first counted per key, then joined with the per-key capacity, so
+    the join sees one row per key on each side.
     """
-    per_key = unmatched.groupBy(*KEY_COLUMNS, "date", "job_location").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    unmatched = pairs.where(F.col("slot_catalog_row").isNull())
+    per_key = unmatched.groupBy(*KEY_COLUMNS, "job_location").agg(F.count(F.lit(1)).alias("n"))
     with_cap = per_key.join(key_capacity(keyed_catalog), list(KEY_COLUMNS), "left")
     reason = F.when(F.coalesce(F.col("capacity"), F.lit(0)) > 0, F.lit("shift_full")).otherwise(
         F.lit("no_shift")
     )
     return (
-        with_cap.groupBy("date", "job_location", reason.alias("reason"))
+        with_cap.groupBy(F.col("key_date").alias("date"), "job_location", reason.alias("reason"))
         .agg(F.sum("n").cast("bigint").alias("signups"))
     )
 
 
+def roster_changes(
+    keyed_catalog: DataFrame, keyed_signups: DataFrame, since: str, priority: Sequence[str] = ALPHABETICAL
+) -> DataFrame:
+    """Who gained or lost a slot through the sign-ups made on `since` or later: row_no and `change`.
+
+    The roster before `since` and the roster now differ only in a sign-up's place in its key, once among
+    the earlier sign-ups and once among all. Both places come from one ordered pass, and neither
+    roster is built. Moving to another slot of the same shift is no change.
+    """
+    earlier = F.col("signup_date") < since
+    narrow = keyed_signups.select(*dict.fromkeys([*KEY_COLUMNS, "row_no", "signup_date", *priority]))
+    places = running_totals(
+        narrow, KEY_COLUMNS, [F.col(c).asc() for c in priority], {"now": F.lit(1), "before": earlier.cast("int")}
+    )
+    spots = places.join(key_capacity(keyed_catalog), list(KEY_COLUMNS))
+    has, had = F.col("now") <= F.col("capacity"), earlier & (F.col("before") <= F.col("capacity"))
+    return spots.where(has != had).select("row_no", F.when(has, "gained").otherwise("lost").alias("change"))
+
+
 def overbooked_shifts_top(demand_capacity: DataFrame, k: int = 100) -> DataFrame:
     """The k keys with the largest overflow; ties by key ascending.
 

@@ -8,7 +8,7 @@ distinct counts. No window sends a whole group to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roster_engine.operators.coverage import SKETCH_LG_K, approx_distinct
@@ -17,9 +17,27 @@ from roster_engine.operators.ranking import global_position
 COMMENT_SEPARATOR = "\n"
 
 
-def _hours():
-    # Decimals add up to the same sum in any order, so ties stay ties from run to run.
-    return F.coalesce(F.sum(F.col("hours_tracking").cast("decimal(28,9)")), F.lit(0)).cast("double")
+# Sizes of numbers that are summed apart, each as decimals with as many places as a double has there.
+_SUM_BANDS: tuple[tuple[float, str], ...] = ((1e14, "decimal(28,14)"), (1e28, "decimal(30,2)"))
+
+
+def exact_sum(value: Column) -> Column:
+    """Sum of a double column, the same in any order of rows, so that ties stay ties from run to run.
+
+    Decimals add up exactly. Only numbers of 1e28 and more, which no decimal holds with
+    room for a sum, are summed as doubles. Null if there is nothing to sum.
+    """
+    size, least, parts = F.abs(value), 0.0, []
+    for limit, kind in _SUM_BANDS:
+        parts.append(F.sum(F.when((size >= least) & (size < limit), value).try_cast(kind)).cast("double"))
+        least = limit
+    parts.append(F.sum(F.when(size >= least, value)))
+    total = sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(0.0))
+    return F.when(F.count(value) > 0, total)
+
+
+def _hours() -> Column:
+    return F.coalesce(exact_sum(F.col("hours_tracking")), F.lit(0.0))
 
 
 def _shifts():
@@ -74,7 +92,7 @@ def person_hours_report(signups: DataFrame) -> DataFrame:
 def workload_averages(signups: DataFrame) -> DataFrame:
     """Mean hours and mean shifts per distinct person; null with no sign-ups."""
     return person_totals(signups).agg(
-        F.avg("hours_worked").cast("double").alias("avg_hours"),
+        (exact_sum(F.col("hours_worked")) / F.count("hours_worked")).alias("avg_hours"),
         F.avg("num_shifts").cast("double").alias("avg_shifts"),
     )
 

@@ -25,7 +25,7 @@ session's checkpoint folder, which pins one cut and also cuts the lineage.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,21 +68,35 @@ def running_total(
     With no weight every row counts 1, which gives ``row_number``. Keys may be
     null; null keys form their own group.
     """
-    n = _partitions(df, partitions)
-    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    return running_totals(df, keys, order, {out: F.lit(1) if weight is None else weight}, partitions)
+
+
+def running_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    weights: Mapping[str, Column],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add one inclusive running sum per entry of `weights` (new column: weight), all from one ordered pass."""
     key_cols = [F.col(k) for k in keys]
+    numbered = list(enumerate(weights))
     sliced = _pinned(
-        df.repartitionByRange(n, *[c.asc_nulls_first() for c in key_cols], *order)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_WEIGHT, w)
+        df.repartitionByRange(_partitions(df, partitions), *[c.asc_nulls_first() for c in key_cols], *order).select(
+            "*",
+            F.spark_partition_id().alias(_PART),
+            *[weights[name].cast("long").alias(f"{_WEIGHT}{i}") for i, name in numbered],
+        )
     )
     local_w = (
         Window.partitionBy(*key_cols, F.col(_PART))
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = sliced.withColumn(_LOCAL, F.sum(_WEIGHT).over(local_w))
-    totals = local.groupBy(*key_cols, F.col(_PART)).agg(F.sum(_WEIGHT).alias(_SLICE_TOTAL))
+    local = sliced.select("*", *[F.sum(f"{_WEIGHT}{i}").over(local_w).alias(f"{_LOCAL}{i}") for i, _ in numbered])
+    totals = local.groupBy(*key_cols, F.col(_PART)).agg(
+        *[F.sum(f"{_WEIGHT}{i}").alias(f"{_SLICE_TOTAL}{i}") for i, _ in numbered]
+    )
     prior_w = (
         Window.partitionBy(*key_cols)
         .orderBy(_PART)
@@ -91,15 +105,13 @@ def running_total(
     offsets = totals.select(
         *[F.col(k).alias(f"_o_{k}") for k in keys],
         F.col(_PART).alias("_o_part"),
-        F.coalesce(F.sum(_SLICE_TOTAL).over(prior_w), F.lit(0)).alias(_OFFSET),
+        *[F.coalesce(F.sum(f"{_SLICE_TOTAL}{i}").over(prior_w), F.lit(0)).alias(f"{_OFFSET}{i}") for i, _ in numbered],
     )
     cond = [local[_PART] == offsets["_o_part"]] + [
         local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys
     ]
-    joined = local.join(offsets, cond, "inner")
-    return joined.withColumn(out, (F.col(_LOCAL) + F.col(_OFFSET)).cast("long")).drop(
-        _PART, _WEIGHT, _LOCAL, _OFFSET, "_o_part", *[f"_o_{k}" for k in keys]
-    )
+    sums = [(F.col(f"{_LOCAL}{i}") + F.col(f"{_OFFSET}{i}")).cast("long").alias(name) for i, name in numbered]
+    return local.join(offsets, cond, "inner").select(*df.columns, *sums)
 
 
 def global_position(

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from roster_engine.config import RunConfig
-from roster_engine.operators import assign, clean, coverage, people, roster, schedule, validate
+from roster_engine.operators import assign, clean, coverage, people, resolve, roster, schedule, validate, waitlist
 from roster_engine.sources.tables import (
     read_catalog_csv,
     read_shift_catalog,
@@ -112,6 +112,10 @@ class StaffingPlan:
         )
 
     # Keys and assignment ------------------------------------------------
+    @property
+    def priority(self) -> tuple[str, ...]:
+        return self.config.priority or assign.ALPHABETICAL
+
     @cached_property
     def keyed_signups(self) -> DataFrame:
         return assign.with_signup_key(self.signups)
@@ -123,7 +127,7 @@ class StaffingPlan:
     @cached_property
     def pairs(self) -> DataFrame:
         """Slots and the sign-ups assigned to them, in few columns."""
-        return assign.match_pairs(self.keyed_catalog, self.keyed_signups)
+        return assign.match_pairs(self.keyed_catalog, self.keyed_signups, self.priority)
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -153,6 +157,20 @@ class StaffingPlan:
         """Roster rows without positions, for aggregates that ignore order."""
         return roster.roster_rows(self.matched)
 
+    # Follow-up ------------------------------------------------------------
+    def waitlist_placements(self) -> DataFrame:
+        return waitlist.waitlist_placements(self.pairs, self.keyed_signups)
+
+    def roster_changes(self, since: str) -> DataFrame:
+        """Sign-ups that gained or lost a slot since a date, with the columns needed to tell the people."""
+        changes = assign.roster_changes(self.keyed_catalog, self.keyed_signups, since, self.priority)
+        return changes.join(self.signups, "row_no").select(
+            "row_no", "change", "id", "email", "first_name", "last_name", "task", "job_location", "date", "start_time"
+        )
+
+    def resolved_people(self) -> DataFrame:
+        return resolve.resolved_people(self.signups)
+
     # Reports --------------------------------------------------------------
     def coverage_report(self) -> DataFrame:
         return coverage.coverage_report(self.site_rows, self.signups)

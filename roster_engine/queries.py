@@ -199,6 +199,16 @@ def open_slots(spark: SparkSession, root: str) -> DataFrame:
     return roster.open_slots(_plan(spark, root).roster_rows)
 
 
+def waitlist_placements(spark: SparkSession, root: str) -> DataFrame:
+    """Open slots offered to people who have none that day, at the place and time they asked for."""
+    return _plan(spark, root).waitlist_placements()
+
+
+def roster_changes(spark: SparkSession, root: str, since: str = "2025/07/01") -> DataFrame:
+    """Who gained a slot, and who lost one, through the sign-ups made on `since` or later."""
+    return _plan(spark, root).roster_changes(since)
+
+
 def shift_demand_capacity(spark: SparkSession, root: str) -> DataFrame:
     """Per shift key: capacity, demand, filled, overflow and open."""
     return _plan(spark, root).demand_capacity
@@ -207,7 +217,7 @@ def shift_demand_capacity(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_by_reason(spark: SparkSession, root: str) -> DataFrame:
     """Unmatched sign-ups per date, venue and reason."""
     plan = _plan(spark, root)
-    return assign.unmatched_by_reason(plan.unmatched, plan.keyed_catalog)
+    return assign.unmatched_by_reason(plan.pairs, plan.keyed_catalog)
 
 
 def overbooked_shifts_top(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
@@ -353,6 +363,11 @@ def distinct_people(spark: SparkSession, root: str) -> DataFrame:
     return people.distinct_people(_plan(spark, root).signups)
 
 
+def resolved_people(spark: SparkSession, root: str) -> DataFrame:
+    """Every person id with the volunteer it belongs to, whatever spelling it came from."""
+    return _plan(spark, root).resolved_people()
+
+
 def total_unique_who(spark: SparkSession, root: str) -> DataFrame:
     """Distinct who texts over all cleaned sign-ups."""
     return people.total_unique_who(_plan(spark, root).signups)

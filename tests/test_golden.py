@@ -87,7 +87,7 @@ def test_unmatched(plan):
     got = sorted(r.row_no for r in plan.unmatched.collect())
     assert got == [0, 4]
     reasons = {(r.job_location, r.reason): r.signups
-               for r in assign.unmatched_by_reason(plan.unmatched, plan.keyed_catalog).collect()}
+               for r in assign.unmatched_by_reason(plan.pairs, plan.keyed_catalog).collect()}
     assert reasons == {("Arena", "shift_full"): 1, ("Hotel", "no_shift"): 1}
 
 
