@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,8 +35,10 @@ BLOCK_IDS = 1024
 PAGE_IDS = 1 << 16
 #: Share of a block's ids that its packed width must fit.
 FIT_SHARE = 0.95
-#: Words that a worker keeps. When there are more, those met last go: common words are met early.
-KEPT = 600_000
+#: Pieces that a worker keeps. When there are more, those that never came again go.
+KEPT = 500_000
+#: Text that is encoded at once.
+CHUNK_BYTES = 4 << 20
 
 _PAGE = (
     "shard int, page int, first_id bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
@@ -63,7 +66,7 @@ def write_token_files(
         data = f.read()
 
     def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = unit_codec(data, end_id)
+        codec = piece_codec(data, end_id)
         shard, page, first = TaskContext.get().partitionId(), 0, 0
         held: list[tuple[np.ndarray, np.ndarray, list]] = []
         size = 0
@@ -78,8 +81,8 @@ def write_token_files(
 
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1)
-            for row, stop in row_chunks(string_buffers(texts)[1]):
-                ids, lengths = codec.encode(texts[row:stop].to_pylist())
+            for row, stop in row_chunks(string_buffers(texts)[1], CHUNK_BYTES):
+                ids, lengths = codec.encode(texts[row:stop])
                 edges, names = np.concatenate([[0], np.cumsum(lengths)]), doc_ids[row:stop].to_pylist()
                 at = 0
                 while at < len(names):
@@ -116,75 +119,108 @@ def summarize_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 @lru_cache(maxsize=2)
-def unit_codec(tokenizer: bytes, end_id: int) -> UnitCodec:
-    """One codec per worker and tokenizer, with the words that it has met."""
-    return UnitCodec(tokenizer, end_id)
+def piece_codec(tokenizer: bytes, end_id: int) -> PieceCodec:
+    """One codec per worker and tokenizer, with the pieces that it has met."""
+    return PieceCodec(tokenizer, end_id)
 
 
-class UnitCodec:
-    """The tokenizer's ids of whole texts, with a memory of words.
+def _byte_letters() -> dict[int, str]:
+    """The character that byte-level BPE writes for each byte: itself if it is visible in Latin-1, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    Byte-level BPE never joins across a space that a visible character follows,
-    so a text is cut there, and equal pieces are encoded once. Added tokens such as
-    an end mark may take in text on both sides, so a text that holds one is not cut.
+
+_LETTERS = _byte_letters()
+#: White space of other kinds than blank, tab, line feed, form feed and carriage return.
+_OTHER_SPACE = r"\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+#: A letter or digit before punctuation. An apostrophe is left out, as it begins endings like 's.
+_WORD_END = r"([0-9A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}])([!-&(-/:-@\[-`{-~])"
+
+
+class PieceCodec:
+    """The tokenizer's ids of whole texts, with a memory of pieces.
+
+    Byte-level BPE never joins across a space that a visible character follows, across a line end
+    between two of them, or from a word to the punctuation after it. So texts are cut there, all at
+    once, and equal pieces are encoded once. Texts with more white space in a row are only cut before
+    such spaces. Added tokens such as an end mark may take in text on both sides, so a text that holds one is not cut.
     """
 
     def __init__(self, tokenizer: bytes, end_id: int) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
+        self.model = self.tokenizer.model
         self.end = end_id
-        space = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
-        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.leads_with_space = np.array([(name or "").startswith(space) for name in names])
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}  # four bytes per id
-        self.uneven = re.compile(r" (?:\s|$)")
-        self.even = re.compile(r"(?= \S)")
+        self.uneven = rf"\s\s|[\x00{_OTHER_SPACE}]"
+        self.cut = re.compile(r"(?= \S)")
+        # Known pieces, how many ids each has, all their ids, and whether they came again.
+        self.known = pa.array([""], pa.large_string())
+        self.sizes, self.ids, self.again = np.zeros(1, np.int64), np.zeros(0, np.uint32), np.ones(1, bool)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, end ids included, and the number of ids of each text."""
-        units, counts, whole = [], [], []
-        for text in texts:
-            if not text:
-                own = []
-            elif any(token in text for token in self.added):
-                own = ["\ud800" + text]
-                whole += own
-            elif self.uneven.search(text):
-                own = self.even.split(text)
-                # As below: a unit's own leading space is left off, and a text's start is marked.
-                own = ["\ud800" + own[0], *(u[1:] for u in own[1:])]
-            else:
-                own = text.split(" ")
-                own[0] = "\ud800" + own[0]
-            units.extend(own)
-            counts.append(len(own))
-        known = self.known
-        if len(known) > KEPT:
-            for unit in list(known)[KEPT // 2 :]:
-                del known[unit]
-        self._learn(list(set(units).difference(known)))
-        found = list(map(known.__getitem__, units))
-        for text in whole:  # whole texts seldom come again
-            known.pop(text, None)
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-        edges = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
-        ids = np.frombuffer(b"".join(found), dtype="<u4")
+        pieces, counts = self._pieces(texts.fill_null("").cast(pa.large_string()))
+        coded = pieces.dictionary_encode()
+        known = self._places(coded.dictionary)[coded.indices.to_numpy()]
+        starts, own = np.cumsum(self.sizes) - self.sizes, self.sizes[known]
+        ends = np.concatenate([[0], np.cumsum(own)])
+        ids = self.ids[np.repeat(starts[known] - ends[:-1], own) + np.arange(ends[-1])]
+        edges = ends[np.concatenate([[0], np.cumsum(counts)])]
         return np.insert(ids, edges[1:], self.end), np.diff(edges) + 1
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode new units: those with one leading space together, as one text, the others one by one."""
-        together = [u for u in new if u and u[0] != "\ud800" and " " not in u]
-        ids = self.tokenizer.encode_batch_fast([" " + " ".join(together)], add_special_tokens=False)[0].ids
-        starts = np.flatnonzero(self.leads_with_space[ids]).tolist()
-        if len(starts) == len(together):  # each unit starts with the only space that it has
-            data = np.array(ids, dtype="<u4").tobytes()
-            for unit, a, b in zip(together, starts, [*starts[1:], len(ids)]):
-                self.known[unit] = data[4 * a : 4 * b]
-        apart = [u for u in new if u not in self.known]
-        plain = [u[1:] if u[:1] == "\ud800" else " " + u for u in apart]
-        for unit, found in zip(apart, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.known[unit] = np.array(found.ids, dtype="<u4").tobytes()
+    def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, one after another, and each text's number of pieces."""
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
+        marked = pc.replace_substring_regex(marked, _WORD_END, "\\1\0\\2")
+        pieces = pc.split_pattern(marked, "\0")
+        uneven, whole = pc.match_substring_regex(texts, self.uneven), np.zeros(len(texts), dtype=bool)
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        apart = np.flatnonzero(whole | uneven.to_numpy(zero_copy_only=False))
+        if len(apart):
+            own = [[text] if whole[i] else self.cut.split(text) for i, text in zip(apart, texts.take(apart).to_pylist())]
+            order = np.arange(len(texts))
+            order[apart] = len(texts) + np.arange(len(apart))
+            pieces = pa.concat_arrays([pieces, pa.array(own, pieces.type)]).take(pa.array(order))
+        return pieces.flatten(), pc.list_value_length(pieces).to_numpy()
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of some different pieces stands among the known ones, after learning the new ones."""
+        if len(self.known) > KEPT:
+            kept, ids = self.again, np.repeat(self.again, self.sizes)
+            self.known, self.sizes, self.ids = self.known.filter(pa.array(kept)), self.sizes[kept], self.ids[ids]
+            self.again = np.arange(len(self.sizes)) < KEPT // 2
+        found = pc.index_in(pieces, value_set=self.known)
+        new = pieces.filter(found.is_null())
+        places = found.fill_null(-1).to_numpy().astype(np.int64)
+        self.again[places[places >= 0]] = True
+        places[places < 0] = len(self.known) + np.arange(len(new))
+        learned = self._learn(new.to_pylist())
+        self.known = pa.concat_arrays([self.known, new])
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, learned), dtype=np.int64, count=len(learned))])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(learned), dtype=np.uint32)])
+        self.again = np.concatenate([self.again, np.zeros(len(new), bool)])
+        return places
+
+    def _learn(self, new: list[str]) -> list[list[int]]:
+        """Encode pieces: plain words go straight to the merges, the rest through the whole tokenizer."""
+        merged, space = self.model.tokenize, _LETTERS[ord(" ")]
+        learned, others = [], []
+        for piece in new:
+            word = piece[1:] if piece[:1] == " " else piece
+            if word.isalpha() and word.isascii():
+                learned.append([token.id for token in merged(piece.replace(" ", space))])
+            elif word.isalpha() and max(word) < "\u0250":
+                learned.append([token.id for token in merged(piece.encode().decode("latin-1").translate(_LETTERS))])
+            else:
+                others.append((len(learned), piece))
+                learned.append([])
+        encoded = self.tokenizer.encode_batch_fast([piece for _, piece in others], add_special_tokens=False)
+        for (at, _), found in zip(others, encoded):
+            learned[at] = found.ids
+        return learned
 
 
 def pack_ids(ids: np.ndarray) -> dict[str, np.ndarray]:

@@ -104,11 +104,11 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
-def row_chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut the rows into runs of about CHUNK_BYTES, whole rows each."""
+def row_chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut the rows into runs of about `size` bytes, whole rows each."""
     row, rows = 0, len(offsets) - 1
     while row < rows:
-        stop = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         stop = min(max(stop, row + 1), rows)
         yield row, stop
         row = stop

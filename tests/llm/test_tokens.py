@@ -5,6 +5,7 @@ import zlib
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from roster_engine.llm import pieces, token_files
 from roster_engine.llm.storage import scratch_path
 
-TEXTS = st.text(alphabet=st.sampled_from("  \n\tabehtTHE'sß é12.,中😀▁\x00​"), max_size=60)
+TEXTS = st.text(alphabet=st.sampled_from("  \n\tabehtTHE'sß é12.,%中😀▁\x00\x0b\x1c\xa0\u3000​"), max_size=60)
 
 
 @cache
@@ -39,7 +40,7 @@ def test_token_ids_equal_the_library(texts):
     with open(token_files.tokenizer_path(), "rb") as f:
         data = f.read()
     library = Tokenizer.from_str(data.decode())
-    ids, lengths = token_files.unit_codec(data, 0).encode(texts)
+    ids, lengths = token_files.piece_codec(data, 0).encode(pa.array(texts, pa.string()))
     wanted = [[*library.encode(t, add_special_tokens=False).ids, 0] for t in texts]
     assert ids.tolist() == sum(wanted, [])
     assert lengths.tolist() == [len(w) for w in wanted]
@@ -49,10 +50,10 @@ def test_texts_with_an_added_token_equal_the_library():
     """The texts are made up; some hold the tokenizer's own end mark."""
     with open(token_files.tokenizer_path(), "rb") as f:
         data = f.read()
-    library, codec = Tokenizer.from_str(data.decode()), token_files.UnitCodec(data, 0)
+    library, codec = Tokenizer.from_str(data.decode()), token_files.PieceCodec(data, 0)
     parts = ["<|endoftext|>", "<|endof", "text|>", " ", "\n", "the", " end"]
     texts = [" <|endoftext|>", "the end", *map("".join, itertools.product(parts, repeat=4))]
-    ids, lengths = codec.encode(texts)
+    ids, lengths = codec.encode(pa.array(texts))
     wanted = [[*found.ids, 0] for found in library.encode_batch(texts, add_special_tokens=False)]
     assert wanted[0] == [220, 50256, 0]
     assert ids.tolist() == list(itertools.chain.from_iterable(wanted))
