@@ -53,8 +53,11 @@ def roster_rows(matched: DataFrame) -> DataFrame:
     )
 
 
-def site_rows(pairs: DataFrame) -> DataFrame:
-    """Per slot only what counts by date and venue need: date, job_location, event (null if open), id and row_no."""
+def site_rows(pairs: DataFrame, *also: str) -> DataFrame:
+    """Per slot only what counts by date and venue need: date, job_location, event (null if open), id and row_no.
+
+    `also` names more columns of the pairs to keep.
+    """
     filled = F.col("row_no").isNotNull()
     venue = F.when(filled, F.col("job_location")).otherwise(F.col("slot_job_location"))
     return pairs.where(F.col("slot_catalog_row").isNotNull()).select(
@@ -63,6 +66,7 @@ def site_rows(pairs: DataFrame) -> DataFrame:
         F.when(filled, F.lit(1)).alias("event"),
         "id",
         "row_no",
+        *also,
     )
 
 
