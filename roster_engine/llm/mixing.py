@@ -140,15 +140,16 @@ def mix_report(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """The mixed corpus: each document as often as the plan takes it, with the columns of `docs`."""
+    """The mixed corpus: each document as often as the plan takes it, with the columns of `docs`, whatever these are named.
+
+    Nulls, repeated ids and empty tables are treated as in `mix_report`; documents without words are not taken
+    unless their source is taken whole.
+    """
     sized = materialize(_sized(docs, seed).select("source", "size", "place"), "mix-sizes")
-    plan = mixing_plan(sized).select(F.struct("source", "whole", "cut", "last").alias("_plan"))
-    placed = docs.withColumn("_place", seeded_place("doc_id", seed))
-    joined = placed.join(plan, placed["source"].eqNullSafe(F.col("_plan.source")))
-    once_more = (F.col("_place") <= F.col("_plan.cut")) | (F.col("_place") == F.col("_plan.last"))
-    copies = F.col("_plan.whole") + F.coalesce(once_more, F.lit(False)).cast("long")
-    repeats = F.explode(F.array_repeat(F.lit(0), copies.cast("int")))
-    return joined.select(*[docs[c] for c in docs.columns], repeats.alias("_repeat")).drop("_repeat")
+    placed = docs.select(F.struct("*").alias("document"), "source", seeded_place("doc_id", seed).alias("place"))
+    joined = _by_source(placed, mixing_plan(sized).select("source", "whole", "cut", "last"))
+    copies = F.explode(F.array_repeat(F.lit(0), copies_taken().cast("int")))
+    return joined.select("document", copies.alias("copy")).select("document.*")
 
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:

@@ -78,9 +78,24 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each component, the one with the smallest doc_id stays."""
-    dropped = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(materialize(dropped, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates, and all others, with their columns unchanged.
+
+    The one with the smallest doc_id stays. Every row is a document of its own: rows that
+    repeat an id are compared by their texts, and of repeated rows one stays. A null id counts as the largest.
+    Texts without words have no duplicates, so all of them stay. An empty table stays empty.
+    """
+    key = F.xxhash64("doc_id", "text").alias("key")
+    near = near_duplicates(docs.select(key, "text"), id_column="key").where("n_shingles > 0")
+    near = materialize(near.select(F.col("doc_id").alias("key"), F.col("component_id").alias("component")), "near-rows")
+    rows = near.groupBy("key", "component").agg(F.count("*").alias("rows")).join(docs.select(key, "doc_id").distinct(), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("kept")
+    rows = materialize(rows.join(rows.groupBy("component").agg(first), "component"), "near-groups")
+
+    keyed = docs.select(F.struct("*").alias("document"), key)
+    kept = keyed.join(rows.where("key <> kept").select("key"), "key", "left_anti")
+    repeated = rows.where("key = kept AND rows > 1").select("key")
+    single = kept.join(repeated, "key", "left_anti")
+    return single.union(kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("document.*")
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:

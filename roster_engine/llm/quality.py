@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .scoring import with_text_score
+from .scoring import keep_by_text_score, with_text_score
 from .wordhash import SPACED, Words, iter_words, mix, split_words
 
 #: About as many texts are used for fitting the scorer at most; they are drawn by a hash of their id.
@@ -181,8 +181,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents whose text is likely good, with their columns unchanged."""
-    return score_quality(docs, fit_quality(docs)).where(F.col("quality") >= GOOD_FROM).select(docs.columns)
+    """The documents whose text is likely good, with their columns unchanged, whatever these are named.
+
+    Each row is judged by its own text. Null texts and texts without words go. Repeated rows stay or go
+    together. An empty table stays empty.
+    """
+    return keep_by_text_score(docs, fit_quality(docs).score, lambda scores: scores >= GOOD_FROM, "text", SPACED)
 
 
 def quality_per_document(docs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Adding a score per text to a table, without moving its other columns through Python one by one."""
+"""Scoring and choosing rows by their text, without moving the other columns through Python one by one."""
 
 from __future__ import annotations
 
@@ -26,3 +26,20 @@ def with_text_score(
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in places), pa.array(scores)], names=[*names, name])
 
     return docs.mapInArrow(add, schema)
+
+
+def keep_by_text_score(
+    docs: DataFrame, score: Callable[[Words], np.ndarray], wanted: Callable[[np.ndarray], np.ndarray],
+    text_column: str, word_bytes: np.ndarray,
+) -> DataFrame:
+    """The rows whose text has a wanted score, with all columns as they are, whatever their names."""
+    at = docs.columns.index(text_column)
+    packed = docs.select(F.struct("*").alias("document"))  # the only column, so no name can be in the way
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = iter_words(batch.column(0).field(at), word_bytes)
+            scores = np.concatenate([np.zeros(0), *(score(words) for words in texts)])
+            yield batch.filter(pa.array(wanted(scores), pa.bool_()))
+
+    return packed.mapInArrow(keep, packed.schema).select("document.*")

@@ -11,7 +11,7 @@ best tell the labels apart. Scoring is one pass over all whole texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .scoring import with_text_score
+from .scoring import keep_by_text_score, with_text_score
 from .wordhash import ALPHANUMERIC, Words, iter_words
 
 #: About as many labelled texts are used for fitting at most; they are drawn by a hash of their id.
@@ -87,13 +87,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     A column of that name is replaced. Texts without known terms, and null or
     empty ones, get the score of no terms.
     """
-    table = np.zeros(1 << 20, dtype=bool)
-    table[model.terms & np.uint32((1 << 20) - 1)] = True
+    return with_text_score(docs, "toxicity", _scorer(model), text_column, ALPHANUMERIC)
 
-    def score(words: Words) -> np.ndarray:
-        return model.score(*_known_terms(words, model.terms, table), len(words.bounds) - 1)
 
-    return with_text_score(docs, "toxicity", score, text_column, ALPHANUMERIC)
+def _scorer(model: ToxicityModel) -> Callable[[Words], np.ndarray]:
+    table = np.zeros(1 << 20, dtype=bool)
+    table[model.terms & np.uint32((1 << 20) - 1)] = True
+    return lambda words: model.score(*_known_terms(words, model.terms, table), len(words.bounds) - 1)
 
 
 def held_out() -> F.Column:
@@ -111,9 +111,13 @@ def toxicity_per_document(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_civil(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are not likely toxic, with their columns unchanged."""
-    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
-    return scored.where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    """The documents that are not likely toxic, with their columns unchanged, whatever these are named.
+
+    Each row is judged by its own text; null and empty ones have no toxic terms. Repeated rows
+    stay or go together. An empty table stays empty.
+    """
+    model = fit_toxicity(docs, labels.where(~held_out()))
+    return keep_by_text_score(docs, _scorer(model), lambda scores: scores < TOXIC_FROM, "text", ALPHANUMERIC)
 
 
 def _term_hashes(words: Words) -> np.ndarray:
