@@ -36,7 +36,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def encoded_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of every document, with the text that they decode to."""
-    encoded = pieces.encode_pieces(docs, pieces.model_path(), decode=True)
+    encoded = pieces.encode_pieces(docs.select("doc_id", "text"), pieces.model_path(), decode=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").alias("text"))
 
 
