@@ -81,20 +81,15 @@ def catalog_slots(catalog: DataFrame) -> DataFrame:
     )
 
 
-def ranked_slots(keyed_catalog: DataFrame) -> DataFrame:
-    """Slots of the keyed catalog with `rank`, their place among the key's slots."""
-    positive = F.greatest(F.col("spots"), F.lit(0))
-    with_end = running_total(
+def with_slot_end(keyed_catalog: DataFrame) -> DataFrame:
+    """Add `_slot_end`, the rank of each catalog row's last slot among the slots of its key."""
+    return running_total(
         keyed_catalog,
         KEY_COLUMNS,
         [F.col("job_location").asc(), F.col("task").asc(), F.col("catalog_row").asc()],
         "_slot_end",
-        weight=positive,
+        weight=F.greatest(F.col("spots"), F.lit(0)),
     )
-    slots = catalog_slots(with_end)
-    return slots.withColumn(
-        "rank", (F.col("_slot_end") - F.col("spots") + F.col("copy_no")).cast("long")
-    ).drop("_slot_end")
 
 
 # Sign-up columns that order a key's sign-ups; row_no makes the order total.
@@ -120,7 +115,9 @@ def match_pairs(
     placed = global_position(narrow, order, "_place").select(*KEY_COLUMNS, *SITE_COLUMNS, "row_no", "_place")
     starts = placed.groupBy(*KEY_COLUMNS).agg(F.min("_place").alias("_start"), F.count("*").alias("_signups"))
 
-    slots = ranked_slots(keyed_catalog.join(starts, list(KEY_COLUMNS), "left"))
+    # Catalog rows are ranked before they meet the sign-ups, so both orders are made at the same time.
+    slots = catalog_slots(with_slot_end(keyed_catalog).join(starts, list(KEY_COLUMNS), "left"))
+    slots = slots.withColumn("rank", F.col("_slot_end") - F.col("spots") + F.col("copy_no"))
     # A slot beyond the key's sign-ups gets a place that nobody has, different ones to spread the join.
     nobody = -1 - F.pmod(F.hash("catalog_row", "copy_no"), F.lit(1 << 30)).cast("long")
     place = F.when(F.col("rank") <= F.col("_signups"), F.col("_start") + F.col("rank") - 1).otherwise(nobody)
