@@ -59,6 +59,12 @@ def format_clock(text: Column) -> Column:
     )
 
 
+def clock_text(minutes: Column) -> Column:
+    """Minutes since midnight as a padded clock text, '07:05 PM'."""
+    hour = (F.floor(minutes / 60) + 11) % 12 + 1
+    return F.format_string("%02d:%02d %s", hour, minutes % 60, F.when(minutes < 720, "AM").otherwise("PM"))
+
+
 def shift_hours(start_min: Column, end_min: Column) -> Column:
     """Absolute clock difference in hours.
 

@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roster_engine.functions.clocks import parse_clock, shift_hours
+from roster_engine.functions.clocks import format_clock, parse_clock, shift_hours
 from roster_engine.functions.text import fold_case
 from roster_engine.operators.clean import with_venue
 from roster_engine.operators.ranking import global_position, running_total, running_totals
@@ -101,21 +101,22 @@ SITE_COLUMNS: tuple[str, ...] = ("job_location", "id")
 
 
 def match_pairs(
-    keyed_catalog: DataFrame, keyed_signups: DataFrame, priority: Sequence[str] = ALPHABETICAL
+    keyed_catalog: DataFrame, keyed_signups: DataFrame, priority: Sequence[str] = ALPHABETICAL, also: Sequence[str] = ()
 ) -> DataFrame:
     """Full outer join of slots and sign-ups: in each key, the n-th slot takes the n-th sign-up.
 
     `priority` names the sign-up columns that decide who comes first, ascending; the last one must be
     unique. A row with both sides is a filled slot, a row with only the slot is an open slot and a row
     with only the sign-up is an unmatched sign-up. Slot columns carry the prefix ``slot_``. Of a
-    sign-up there is only its row_no, venue and person id, so that no wide text is ranked or shuffled.
+    sign-up there is only its row_no, venue, person id and what `also` names, so that no wide text is ranked or shuffled.
     """
-    narrow = keyed_signups.select(*dict.fromkeys([*KEY_COLUMNS, *SITE_COLUMNS, "row_no", *priority]))
+    kept = ["row_no", *SITE_COLUMNS, *also]
+    narrow = keyed_signups.select(*dict.fromkeys([*KEY_COLUMNS, *kept, *priority]))
     order = [F.col(c).asc_nulls_first() for c in [*KEY_COLUMNS, *priority]]
-    placed = global_position(narrow, order, "_place").select(*KEY_COLUMNS, *SITE_COLUMNS, "row_no", "_place")
+    placed = global_position(narrow, order, "_place").select(*KEY_COLUMNS, *kept, "_place")
     starts = placed.groupBy(*KEY_COLUMNS).agg(F.min("_place").alias("_start"), F.count("*").alias("_signups"))
 
-    # Catalog rows are ranked before they meet the sign-ups, so both orders are made at the same time.
+    # Catalog rows are ranked before they meet the sign-ups, while they are few.
     slots = catalog_slots(with_slot_end(keyed_catalog).join(starts, list(KEY_COLUMNS), "left"))
     slots = slots.withColumn("rank", F.col("_slot_end") - F.col("spots") + F.col("copy_no"))
     # A slot beyond the key's sign-ups gets a place that nobody has, different ones to spread the join.
@@ -127,7 +128,7 @@ def match_pairs(
     )
     return slots.join(placed, "_place", "full_outer").select(
         *[F.coalesce(c, f"_{c}").alias(c) for c in KEY_COLUMNS],
-        *[f"slot_{c}" for c in SLOT_COLUMNS], "row_no", *SITE_COLUMNS,
+        *[f"slot_{c}" for c in SLOT_COLUMNS], *kept,
     )
 
 
@@ -137,7 +138,7 @@ def match_slots(pairs: DataFrame, keyed_signups: DataFrame) -> DataFrame:
     Open slots have no row_no and skip the join, so they never pile up on
     the null key.
     """
-    slots = pairs.where(F.col("slot_catalog_row").isNotNull()).drop(*SITE_COLUMNS)
+    slots = pairs.where(F.col("slot_catalog_row").isNotNull()).select(*KEY_COLUMNS, *[f"slot_{c}" for c in SLOT_COLUMNS], "row_no")
     people = keyed_signups.drop(*KEY_COLUMNS)
     taken = slots.where(F.col("row_no").isNotNull()).join(people, "row_no", "inner")
     return taken.unionByName(slots.where(F.col("row_no").isNull()), allowMissingColumns=True)
@@ -289,6 +290,27 @@ def site_catalog_mismatches(export: DataFrame, rules: DataFrame, catalog: DataFr
     return keys.where("least = most").select(*KEY_COLUMNS, problem, "source_rows", "marked_updated")
 
 
+def catalog_from_site(export: DataFrame, rules: DataFrame) -> DataFrame:
+    """A shift catalog made from the sign-up site's export: one row per shift key, one spot per row.
+
+    The export also lists jobs nobody has taken, so all rows count, filled or not. A shift's texts and
+    clocks are those of its first row. Rows without a date, venue or readable clocks are no shifts.
+    """
+    start, end = parse_clock(F.col("start_time")), parse_clock(F.col("end_time"))
+    site = with_venue(export, rules).where(F.col("_venue").isNotNull() & F.col("date").isNotNull()).select(
+        F.col("row_no").alias("catalog_row"), "task", F.col("_venue").alias("job_location"), "date",
+        format_clock(F.col("start_time")).alias("start_time"), format_clock(F.col("end_time")).alias("end_time"),
+        start.alias("start_min"), F.abs(end - start).alias("minutes"),
+    )
+    first = F.min(F.struct("catalog_row", "task", "job_location", "date", "start_time", "end_time", "minutes")).alias("first")
+    shifts = with_catalog_key(site.where("minutes IS NOT NULL")).groupBy(*KEY_COLUMNS).agg(first, F.count(F.lit(1)).alias("spots"))
+    return shifts.select("first.*", "spots").select(
+        "catalog_row", "task", "job_location", "date", "start_time", "end_time", F.col("spots").cast("int").alias("spots"),
+        F.format_string("%d:%02d:00", F.expr("minutes div 60"), F.col("minutes") % 60).alias("duration"),
+        F.lit("x").alias("website_updated"),
+    )
+
+
 # Stored catalog duration 'H:MM:SS'.
 STORED_DURATION_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])\z"
 

@@ -50,9 +50,12 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def _pinned(df: DataFrame) -> DataFrame:
-    """The same rows backed by one checkpointed RDD, written on first use."""
+    """The same rows, written to the checkpoint folder now.
+
+    A lazy checkpoint would compute the rows for their first reader and once more for the folder.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=False)
+    return df.checkpoint()
 
 
 def running_total(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roster_engine.functions.clocks import shift_hours
+from roster_engine.functions.clocks import clock_text, shift_hours
 from roster_engine.functions.text import title_case
 from roster_engine.operators.clean import SIGNUP_COLUMNS
 from roster_engine.operators.ranking import global_position
@@ -18,6 +18,9 @@ ROSTER_COLUMNS: tuple[str, ...] = (
     "duration",
 )
 
+# Sign-up columns that decide its slot's place in the roster, besides its shift key.
+ORDER_COLUMNS: tuple[str, ...] = ("task", "first_name")
+
 # Columns that an open slot takes from its catalog row instead of a sign-up.
 _FROM_SLOT_WHEN_OPEN = ("task", "date", "start_time", "end_time", "start_min", "end_min")
 
@@ -70,23 +73,38 @@ def site_rows(pairs: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def checkin_roster(matched: DataFrame) -> DataFrame:
+def checkin_roster(pairs: DataFrame, keyed_signups: DataFrame) -> DataFrame:
     """Roster rows with their 1-based position in schedule order.
 
     Order: date, start minutes, venue, task, first name (open slots last),
-    catalog_row, copy_no.
+    catalog_row, copy_no. The slots are numbered with these columns and two
+    numbers only; a sign-up's other columns join afterwards. `pairs` must
+    carry `ORDER_COLUMNS`.
     """
-    rows = roster_rows(matched)
-    order = [
-        F.col("date").asc_nulls_last(),
-        F.col("start_min").asc_nulls_last(),
-        F.col("job_location").asc_nulls_last(),
-        F.col("task").asc_nulls_last(),
-        F.col("first_name").asc_nulls_last(),
-        F.col("catalog_row").asc(),
-        F.col("copy_no").asc(),
-    ]
-    return global_position(rows, order).select(*ROSTER_COLUMNS)
+    filled = F.col("row_no").isNotNull()
+    slots = pairs.where(F.col("slot_catalog_row").isNotNull()).select(
+        F.col("key_date").alias("date"),
+        F.col("key_start_min").alias("start_min"),
+        title_case(F.when(filled, F.col("job_location")).otherwise(F.col("slot_job_location"))).alias("job_location"),
+        F.when(filled, F.col("task")).otherwise(F.col("slot_task")).alias("task"),
+        "first_name",
+        F.col("slot_catalog_row").alias("catalog_row"),
+        F.col("slot_copy_no").cast("int").alias("copy_no"),
+        "row_no",
+        F.col("slot_end_min").alias("end_min"),
+    )
+    order = [F.col(c).asc_nulls_last() for c in ("date", "start_min", "job_location", "task", "first_name")]
+    placed = global_position(slots, [*order, F.col("catalog_row").asc(), F.col("copy_no").asc()])
+
+    hours = shift_hours(F.col("start_min"), F.col("end_min")).alias("duration")
+    number = placed.where(filled).select("position", "catalog_row", "copy_no", "row_no", F.col("job_location").alias("_venue"))
+    taken = keyed_signups.join(number, "row_no").withColumn("job_location", F.col("_venue"))
+    still_open = placed.where(~filled).withColumns(
+        {"start_time": clock_text(F.col("start_min")), "end_time": clock_text(F.col("end_min"))}
+    )
+    present = {*still_open.columns}
+    blank = [F.col(c) if c in present else F.lit(None).cast(taken.schema[c].dataType).alias(c) for c in ROSTER_COLUMNS[:-1]]
+    return taken.select(*ROSTER_COLUMNS[:-1], hours).unionByName(still_open.select(*blank, hours))
 
 
 def open_slots(roster: DataFrame) -> DataFrame:

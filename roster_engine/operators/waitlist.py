@@ -1,8 +1,8 @@
-"""A second round for people who were left without a slot."""
+"""People who were left without a slot: a second round for them, and who is to go first next time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roster_engine.functions.text import title_case
@@ -48,3 +48,26 @@ def waitlist_placements(pairs: DataFrame, keyed_signups: DataFrame) -> DataFrame
     return people.join(offers, "row_no").select(
         *people.columns, "catalog_row", "copy_no", "task", F.col("venue").alias("job_location"), "date", "start_time", "end_time"
     )
+
+
+def waitlist_fairness(pairs: DataFrame, keyed_signups: DataFrame) -> DataFrame:
+    """People without any slot on two or more dates they signed up for, those with most such dates first.
+
+    `priority` 1 is served first; equal numbers of dates share a place. Sign-ups without a date ask for
+    no day and are left out.
+    """
+    asked = pairs.where(F.col("row_no").isNotNull() & F.col("key_date").isNotNull())
+    days = asked.groupBy("id", "key_date").agg(
+        F.bool_or(F.col("slot_catalog_row").isNotNull()).alias("served"), F.min("row_no").alias("row_no")
+    )
+    missed = days.where(~F.col("served")).groupBy("id").agg(
+        F.count(F.lit(1)).alias("dates_missed"), F.sort_array(F.collect_list("key_date")).alias("missed_dates"), F.min("row_no").alias("row_no")
+    ).where("dates_missed > 1")
+    # One row for each number of missed dates, at most as many as the season has dates.
+    sizes = missed.groupBy("dates_missed").agg(F.count(F.lit(1)).alias("people"))
+    more = Window.orderBy(F.col("dates_missed").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    places = sizes.select("dates_missed", (F.coalesce(F.sum("people").over(more), F.lit(0)) + 1).alias("priority"))
+    names = keyed_signups.select("row_no", "email", "first_name", "last_name")
+    return missed.join(places, "dates_missed").join(names, "row_no").select(
+        "id", "email", "first_name", "last_name", "dates_missed", "missed_dates", "priority"
+    )

@@ -1,8 +1,8 @@
 """The staffing plan: every intermediate table of one run, built lazily.
 
 `StaffingPlan` wires the operators together over one sign-up export, one
-shift catalog and one set of venue rules. Each property is a lazy DataFrame;
-nothing runs until a report is written or collected. Reports that share an
+shift catalog and one set of venue rules. Each property is a DataFrame, made on
+first use; only the ordered columns behind ranks and positions are computed then. Reports that share an
 intermediate (the matched slots feed the roster, the unmatched list and the
 coverage) share its plan, and the publishing run materialises it once.
 """
@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from roster_engine.config import RunConfig
-from roster_engine.operators import assign, clean, coverage, people, resolve, roster, schedule, validate, waitlist
+from roster_engine.operators import assign, clean, coverage, people, resolve, roster, schedule, timeline, validate, waitlist
 from roster_engine.sources.tables import (
     read_catalog_csv,
     read_shift_catalog,
@@ -127,7 +127,7 @@ class StaffingPlan:
     @cached_property
     def pairs(self) -> DataFrame:
         """Slots and the sign-ups assigned to them, in few columns."""
-        return assign.match_pairs(self.keyed_catalog, self.keyed_signups, self.priority)
+        return assign.match_pairs(self.keyed_catalog, self.keyed_signups, self.priority, roster.ORDER_COLUMNS)
 
     @cached_property
     def matched(self) -> DataFrame:
@@ -150,7 +150,7 @@ class StaffingPlan:
     @cached_property
     def roster(self) -> DataFrame:
         """The check-in roster with positions."""
-        return roster.checkin_roster(self.matched)
+        return roster.checkin_roster(self.pairs, self.keyed_signups)
 
     @cached_property
     def roster_rows(self) -> DataFrame:
@@ -161,6 +161,9 @@ class StaffingPlan:
     def waitlist_placements(self) -> DataFrame:
         return waitlist.waitlist_placements(self.pairs, self.keyed_signups)
 
+    def waitlist_fairness(self) -> DataFrame:
+        return waitlist.waitlist_fairness(self.pairs, self.keyed_signups)
+
     def roster_changes(self, since: str) -> DataFrame:
         """Sign-ups that gained or lost a slot since a date, with the columns needed to tell the people."""
         changes = assign.roster_changes(self.keyed_catalog, self.keyed_signups, since, self.priority)
@@ -171,6 +174,12 @@ class StaffingPlan:
     def resolved_people(self) -> DataFrame:
         return resolve.resolved_people(self.signups)
 
+    def staffing_by_time(self) -> DataFrame:
+        return timeline.staffing_by_time(self.roster_rows)
+
+    def coverage_history(self) -> DataFrame:
+        return timeline.coverage_history(self.keyed_catalog, self.keyed_signups)
+
     # Reports --------------------------------------------------------------
     def coverage_report(self) -> DataFrame:
         return coverage.coverage_report(self.site_rows, self.signups)

@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder that holds the
 `signup_export`, `shift_catalog` and `venue_rules` Parquet tables, and
-returns the job's result as a lazy DataFrame (jobs that write files do their
-writing first and return what they wrote, read back). Jobs that write use a
+returns the job's result as a DataFrame. Jobs that rank rows checkpoint the
+ranked columns first; jobs that write files return what they wrote, read back. Jobs that write use a
 folder under the session's checkpoint root; see `session.work_dir`.
 """
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from roster_engine.config import DEFAULT_EVENT, RunConfig
 from roster_engine.functions.clocks import shift_hours
 from roster_engine.functions.text import fold_case, timestamp_token, title_case
-from roster_engine.operators import assign, clean, coverage, people, roster, schedule, validate, volunteers
-from roster_engine.plans.ingest import ingest_catalog, ingest_signups
+from roster_engine.operators import assign, clean, coverage, headcounts, people, roster, schedule, validate, volunteers
+from roster_engine.plans.ingest import ingest_catalog, ingest_signups, write_site_catalog
 from roster_engine.plans.run import run_reports
 from roster_engine.plans.staffing import StaffingPlan
 from roster_engine.session import work_dir
@@ -204,6 +204,11 @@ def waitlist_placements(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root).waitlist_placements()
 
 
+def waitlist_fairness(spark: SparkSession, root: str) -> DataFrame:
+    """People left without a slot on several dates, with the order in which to serve them next time."""
+    return _plan(spark, root).waitlist_fairness()
+
+
 def roster_changes(spark: SparkSession, root: str, since: str = "2025/07/01") -> DataFrame:
     """Who gained a slot, and who lost one, through the sign-ups made on `since` or later."""
     return _plan(spark, root).roster_changes(since)
@@ -302,6 +307,23 @@ def coverage_report(spark: SparkSession, root: str) -> DataFrame:
     return _plan(spark, root).coverage_report()
 
 
+def coverage_history(spark: SparkSession, root: str) -> DataFrame:
+    """Filled slots per date and venue after every day with sign-ups."""
+    return _plan(spark, root).coverage_history()
+
+
+def staffing_by_time(spark: SparkSession, root: str) -> DataFrame:
+    """Helpers on site and missing in each period of a date and venue."""
+    return _plan(spark, root).staffing_by_time()
+
+
+def weekly_headcounts(spark: SparkSession, root: str) -> DataFrame:
+    """Write a summary of the people of each date and venue; distinct people per week and venue from those."""
+    summaries = headcounts.headcount_summaries(_plan(spark, root).site_rows)
+    written = publish_table(spark, summaries, work_dir(spark, "weekly_headcounts", root), "headcount_summaries")
+    return headcounts.weekly_headcounts(written)
+
+
 # People -------------------------------------------------------------------------
 def hours_per_person(spark: SparkSession, root: str) -> DataFrame:
     """Tracked hours per person."""
@@ -408,6 +430,11 @@ def refresh_shift_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_snapshot(spark, path, CATALOG_COLUMNS)
 
 
+def catalog_from_site(spark: SparkSession, root: str) -> DataFrame:
+    """Write a shift catalog made from the sign-up export alone, as CSV, and return it."""
+    return write_site_catalog(_plan(spark, root), work_dir(spark, "catalog_from_site", root))
+
+
 def snapshot_signup_export(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot the raw export as headered CSV and read the snapshot back."""
     path = f"{work_dir(spark, 'snapshot_signup_export', root)}/signup_export_csv"
