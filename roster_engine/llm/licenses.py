@@ -1,15 +1,17 @@
-"""Licence statements in texts: exact phrases, and blocks that contain a template.
+"""Licence statements in texts: exact phrases, and passages that contain a template.
 
-The second part is an exact set-similarity join of text blocks with templates. A
-block is a line or the whole text; what is longer is cut into overlapping blocks, so
-a notice may run over several lines. A block matches a template when it holds at least `threshold` of the template's distinct words.
-Template words are ordered by how often they occur in the whole corpus, rarest
-first. Three filters then leave few blocks to compare, and lose none:
+The second part is an exact set-similarity join of text blocks with templates. For a
+template of n words the blocks are all runs of n + n // 4 + 1 words, wherever they start,
+so its words must stand close together but may be interrupted, wrapped or out of order. A
+block matches when it holds at least `threshold` of the template's distinct words. Template
+words are ordered by how often they occur in the whole corpus, rarest first. Three filters
+then leave few blocks to compare, and lose none:
 
 - prefix: a matching block holds one of the template's rarest words, because
   fewer than |T| - ceil(threshold * |T|) + 1 of its words may be missing;
 - length: it has at least ceil(threshold * |T|) words;
-- position: if the rarest word it holds is the n-th, n - 1 are already missing.
+- position: a block is compared from the rarest word that it holds, so the search
+  around a word ends at the next rarer one.
 """
 
 from __future__ import annotations
@@ -36,18 +38,29 @@ TEMPLATES = {
     "mit": (
         "released under the mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+    ),
+    "apache-2": (
+        "licensed under the apache license version 2 0",
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at "
+        "http www apache org licenses license 2 0",
+    ),
+    "bsd": (
+        "redistribution and use in source and binary forms with or without modification are permitted",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     ),
-    "apache-2": ("licensed under the apache license version 2 0",),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",),
     "cc-by-nc": ("licensed under cc by nc 4 0", "creative commons attribution noncommercial license"),
     "cc-by-sa": ("licensed under cc by sa 4 0", "creative commons attribution sharealike license"),
-    "gpl-3": ("licensed under the gnu general public license version 3",),
+    "gpl-3": (
+        "licensed under the gnu general public license version 3",
+        "redistribute it and or modify it under the terms of the gnu general public license as published by "
+        "the free software foundation either version 3 of the license",
+    ),
     "mpl-2": ("subject to the terms of the mozilla public license version 2 0",),
     "all-rights-reserved": ("all rights reserved",),
 }
 
 THRESHOLD = 0.9
-BLOCK_WORDS = 64
 
 SPANS = "array<struct<label:string,kind:string,first_word:bigint,last_word:bigint,containment:double>>"
 
@@ -96,7 +109,7 @@ def licenses_per_document(docs: DataFrame) -> DataFrame:
     """Per document: word count, phrase places with their first and last start, labels and a score.
 
     `base_labels` come from the phrases alone, `labels` from the templates too.
-    The score is the largest share of a notice that the text holds, else 0.
+    The score is the largest share of a notice that the text holds, from the threshold up to 1, or 0 without any.
     """
     found = scan_licenses(docs)
     base = F.filter("spans", lambda s: s.kind == "phrase")
@@ -187,58 +200,64 @@ def _span(label: str, kind: str, first: int, last: int, containment: float) -> d
     return {"label": label, "kind": kind, "first_word": first, "last_word": last, "containment": containment}
 
 
+class _Template:
+    """A template's words, numbered from the rarest on, and how many of them a block of `block` words must hold."""
+
+    def __init__(self, label: str, text: str, threshold: float, counts: dict[int, int]) -> None:
+        hashes = _hashes(text).tolist()
+        self.label = label
+        self.places = {h: n for n, h in enumerate(sorted(set(hashes), key=lambda h: (counts[h], h)))}
+        self.needed = math.ceil(threshold * len(self.places) - 1e-9)
+        self.block = len(hashes) + len(hashes) // 4 + 1
+
+    def best_block(self, hashes: np.ndarray, low: int, high: int, i: int) -> tuple[int, int, int] | None:
+        """Of the blocks in low..high where word i is the rarest: most words held, first and last of them."""
+        own = self.places[int(hashes[i])]
+        low, high = max(low, i - self.block + 1), min(high, i + self.block)
+        if high - low < self.needed:
+            return None
+        near = [(k, self.places[h]) for k, h in enumerate(hashes[low:high].tolist(), low) if h in self.places]
+        after = max((n + 1 for n, (k, place) in enumerate(near) if k < i and place < own), default=0)
+        before = min((n for n, (k, place) in enumerate(near) if k > i and place < own), default=len(near))
+        near = near[after:before]
+        held: dict[int, int] = {}
+        best, start = None, 0
+        for last, place in near:
+            held[place] = held.get(place, 0) + 1
+            while last - near[start][0] >= self.block or held[near[start][1]] > 1:
+                gone = near[start][1]
+                held[gone] -= 1
+                if not held[gone]:
+                    del held[gone]
+                start += 1
+            first = near[start][0]
+            if len(held) >= self.needed and first <= i <= last:
+                best = max(best or (0, 0, 0), (len(held), first, last), key=lambda b: (b[0], b[1] - b[2]))
+        return best
+
+
 class _TemplatePlan:
-    """Templates with their words in corpus order, and the join of blocks with them."""
+    """All templates by their rarest words, and the join of a text's blocks with them."""
 
     def __init__(self, templates: Mapping[str, tuple[str, ...]], threshold: float, counts: dict[int, int]) -> None:
-        self.templates = []
-        self.by_prefix: dict[int, list[tuple[int, int]]] = {}
-        for label, texts in templates.items():
-            for text in texts:
-                order = sorted(set(_hashes(text).tolist()), key=lambda h: (counts[h], h))
-                needed = math.ceil(threshold * len(order) - 1e-9)
-                for position, h in enumerate(order[: len(order) - needed + 1]):
-                    self.by_prefix.setdefault(h, []).append((len(self.templates), position))
-                self.templates.append((label, frozenset(order), needed))
+        self.by_prefix: dict[int, list[_Template]] = {}
+        for template in (_Template(label, text, threshold, counts) for label, texts in templates.items() for text in texts):
+            for h, place in template.places.items():
+                if place <= len(template.places) - template.needed:
+                    self.by_prefix.setdefault(h, []).append(template)
         self.prefix = _HashFilter(np.array(list(self.by_prefix), dtype=np.uint64))
 
     def spans(self, words: Words) -> list[tuple[int, dict]]:
         best: dict[tuple[int, str, int], tuple[int, dict]] = {}
-        seen: dict[tuple[int, int], set[int]] = {}
         for i in self.prefix.places(words.hashes).tolist():
             row = int(np.searchsorted(words.bounds, i, side="right")) - 1
-            for first, last in _blocks(words, row, i):
-                for t, position in self.by_prefix[int(words.hashes[i])]:
-                    label, wanted, needed = self.templates[t]
-                    done = seen.setdefault((first, last), set())
-                    if t in done or last - first < needed or len(wanted) - position < needed:
-                        continue
-                    done.add(t)
-                    inside = [k for k, h in enumerate(words.hashes[first:last].tolist(), first) if h in wanted]
-                    share = len({int(words.hashes[k]) for k in inside}) / len(wanted)
-                    if share * len(wanted) >= needed:
-                        base = int(words.bounds[row])
-                        span = _span(label, "template", inside[0] - base, inside[-1] - base, share)
-                        key = (row, label, inside[0])
-                        if key not in best or best[key][1]["containment"] < share:
-                            best[key] = (row, span)
+            base, end = words.bounds[row : row + 2].tolist()
+            for template in self.by_prefix[int(words.hashes[i])]:
+                block = template.best_block(words.hashes, base, end, i)
+                if block:
+                    held, first, last = block
+                    span = _span(template.label, "template", first - base, last - base, held / len(template.places))
+                    key = (row, template.label, first)
+                    if key not in best or best[key][1]["containment"] < span["containment"]:
+                        best[key] = (row, span)
         return list(best.values())
-
-
-def _blocks(words: Words, row: int, i: int) -> Iterator[tuple[int, int]]:
-    """The blocks, as word ranges, that hold word i: its line and its text, or half-overlapping parts of long ones."""
-    low, high = words.offsets[row], words.offsets[row + 1]
-    breaks = words.newlines
-    at = int(np.searchsorted(breaks, words.start[i]))
-    low = max(int(low), int(breaks[at - 1])) if at else int(low)
-    high = min(int(high), int(breaks[at])) if at < len(breaks) else int(high)
-    half = BLOCK_WORDS // 2
-    for first, last in (np.searchsorted(words.start, [low, high]).tolist(), words.bounds[row : row + 2].tolist()):
-        if last - first <= BLOCK_WORDS:
-            yield first, last
-            continue
-        own = (i - first) // half
-        for part in (own - 1, own):
-            if part >= 0:
-                yield first + part * half, min(first + part * half + BLOCK_WORDS, last)
-

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -83,11 +82,6 @@ class Words:
         down = _POWERS.upto(len(self.data))[1]
         return mix((self.sums[end] - self.sums[self.start]) * down[self.start] + np.uint64(size))
 
-    @cached_property
-    def newlines(self) -> np.ndarray:
-        """Byte positions of the line ends."""
-        return np.flatnonzero(self.data == 10)
-
 
 def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and row offsets of a string column; null counts as the empty text."""

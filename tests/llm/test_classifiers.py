@@ -67,6 +67,8 @@ def test_licences_by_phrase_and_by_template(spark):
         5: "under the mit. license mit",
         6: "word\n" * 90 + "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software",
         7: "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        8: "All members have voting rights. Front seats are reserved for families.",
+        9: "MIT released a study under which students renew the license each year with the town.",
     }
     rows = licenses.licenses_per_document(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     found = {r.doc_id: (r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in rows}
@@ -79,9 +81,40 @@ def test_licences_by_phrase_and_by_template(spark):
         5: (1, 0, 0, "mit", "mit"),
         6: (0, None, None, "", "mit"),
         7: (0, None, None, "", "bsd"),
+        8: (0, None, None, "", ""),
+        9: (0, None, None, "", ""),
     }
 
 
+def test_licence_join_equals_a_comparison_of_all_blocks(spark):
+    """Invented notices of 3 to 200 words, planted whole, wrapped, thinned out, shuffled or torn apart."""
+    draw = random.Random(8)
+    notices = {f"n{n}": (" ".join(f"w{draw.randrange(2 * n)}" for _ in range(n)),) for n in (3, 9, 40, 200)}
+    texts = []
+    for i in range(240):
+        words = draw.choice(list(notices.values()))[0].split()
+        if i % 4 == 1:
+            words = [w for w in words if draw.random() > 0.1]
+        if i % 4 == 2:
+            words = [x for w in words for x in [w, *["so"] * (draw.random() < 0.25)]]
+        if i % 4 == 3:
+            draw.shuffle(words)
+        before, after = ([f"w{draw.randrange(400)}" for _ in range(draw.randrange(150))] for _ in range(2))
+        texts.append((i, draw.choice([" ", "\n"]).join(before + words * (1 + i % 2) + after)))
+    wanted = {}
+    for i, text in texts:
+        words, wanted[i] = text.split(), set()
+        for label, (notice,) in notices.items():
+            size, distinct = len(notice.split()) * 5 // 4 + 1, set(notice.split())
+            blocks = (set(words[k : k + size]) for k in range(max(1, len(words) - size + 1)))
+            if any(10 * len(block & distinct) >= 9 * len(distinct) for block in blocks):
+                wanted[i].add(label)
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string"), phrases={}, templates=notices).collect()
+    assert {r.doc_id: {s.label for s in r.spans} for r in found} == wanted
+    assert all(s.last_word < r.n_words for r in found for s in r.spans)
+    assert set.union(*wanted.values()) == set(notices) and 100 < sum(map(len, wanted.values())) < 480
+
+
 def test_mix_fills_targets_and_keeps_limits(spark):
     draw = random.Random(3)
     sizes = {"a": 20, "b": 900, "c": 300, None: 400}
