@@ -38,8 +38,10 @@ LABELLERS = {
     "long_words": (0.80, 0.92),  # share of words of over three characters; prose has many short ones
     "marks_per_word": (0.35, 0.60),  # punctuation marks for each word
 }
-#: Shorter texts get no votes, and their scores are drawn towards the share of good texts.
+#: Shorter texts get no votes, as shares of few words say little; the scorer that others trained judges them.
 LEAST_WORDS = 20
+#: A text's score is drawn towards the share of good texts as if that had been seen in so many more words.
+PRIOR_WORDS = 5
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#$%&*|!<>{}[]=+~^@_\\"))
 _MARKS = np.array([33 <= c < 127 and not chr(c).isalnum() for c in range(256)])
@@ -77,7 +79,7 @@ class QualityModel:
         n = np.diff(words.bounds)
         usual = np.log(self.kind_shares[0] / (1 - self.kind_shares[0]))
         raw = shape_features(words) @ self.weights + self.bias
-        raw = (n * np.clip(raw, -30, 30) + LEAST_WORDS * usual) / (n + LEAST_WORDS)
+        raw = (n * np.clip(raw, -30, 30) + PRIOR_WORDS * usual) / (n + PRIOR_WORDS)
         return np.where(n > 0, 1 / (1 + np.exp(-raw)), 0.0)
 
 

@@ -22,6 +22,19 @@ def test_quality_finds_faults_without_labels(spark):
     assert sum(not found[i] for i, _, good in rows if not good) >= 0.9 * 150
 
 
+def test_quality_judges_short_texts(spark):
+    """Made-up texts of 1 to 19 words: clean ones stay, and most with a mark after each word go."""
+    draw = random.Random(6)
+    spoil = lambda text: text.replace(" ", "### ")
+    rows = [(i, prose(draw, 80) if i % 8 else spoil(prose(draw, 80))) for i in range(1200)]
+    rows += [(2000 + i, prose(draw, 1 + i % 19).capitalize() + ".") for i in range(190)]
+    rows += [(3000 + i, spoil(prose(draw, 5 + i % 15))) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.kept for r in quality.quality_per_document(docs).collect()}
+    assert all(found[2000 + i] for i in range(190))
+    assert sum(not found[3000 + i] for i in range(150)) >= 0.8 * 150
+
+
 def test_quality_keeps_clean_prose_in_other_scripts(spark):
     """Made-up texts of common words; Chinese and Thai put spaces between phrases only."""
     scripts = [
