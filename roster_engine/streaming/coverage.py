@@ -56,7 +56,7 @@ def coverage_updater(
     """The function that brings `sink_root/coverage` up to date after a batch was cleaned and written."""
     root, priority = sink_root.rstrip("/"), config.priority or assign.ALPHABETICAL
     keyed_catalog = assign.with_catalog_key(clean.clean_catalog(clean.annotate_catalog(catalog)))
-    needed = dict.fromkeys([*assign.KEY_COLUMNS, *assign.SITE_COLUMNS, "row_no", *priority])
+    needed = dict.fromkeys([*assign.KEY_COLUMNS, "job_location", *assign.SITE_COLUMNS, "row_no", *priority])
     started = False
 
     def update(_batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +74,7 @@ def coverage_updater(
         buckets = _buckets_of(keyed) if started else list(range(BUCKETS))
         signups = _read_buckets(spark, root, KEYED, keyed, buckets).drop("batch_id", "bucket")
         shifts = keyed_catalog.where(_bucket(*assign.KEY_COLUMNS).isin(buckets))
-        pairs = assign.match_pairs(shifts, signups, priority).withColumn("bucket", _bucket(*assign.KEY_COLUMNS))
+        pairs = assign.match_pairs(shifts, signups, priority, assign.SITE_COLUMNS).withColumn("bucket", _bucket(*assign.KEY_COLUMNS))
         slots = roster.site_rows(pairs, "bucket")
         writer = slots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
         writer.parquet(f"{root}/{SITES}")

@@ -11,6 +11,7 @@ import pytest
 from roster_engine.config import RunConfig
 from roster_engine.operators import assign, people, resolve
 from roster_engine.plans.staffing import StaffingPlan
+from roster_engine.sources import snapshot
 from roster_engine.sources.tables import type_signup_export
 from tests.helpers import catalog_df, export_df, rules_df
 
@@ -150,3 +151,32 @@ def test_sums_hold_any_hours_and_do_not_depend_on_order(spark):
         assert people.workload_averages(table).first().avg_shifts == 550 / 3
     assert len(sums) == 1
     assert totals["small"] == (36.25, 200) and totals["none"] == (0.0, 0) and totals["big"][0] == pytest.approx(5e301)
+
+
+def stored_columns(spark, table):
+    """Columns of the written tables that a result reads, if they are stored by column."""
+    return {c for file in table.inputFiles() for c in spark.read.parquet(file).columns}
+
+
+def test_written_tables_hold_only_what_a_report_needs(spark, season):
+    plan = season(RunConfig())
+    assert {"row_no", "_place"} & stored_columns(spark, assign.slot_assignments(plan.pairs))
+    assert "id" not in stored_columns(spark, plan.pairs)
+    view = stored_columns(spark, plan.signup_log_view())
+    assert "signup_time" in view and not view & {"description", "who", "id"}
+
+
+def test_people_keep_their_ids_when_rows_move_without_them(season):
+    plan = season(RunConfig())
+    wanted = {r.row_no: r.id for r in plan.signups.select("row_no", "id").collect()}
+    for table in (plan.roster, plan.roster_rows, plan.signup_log(), plan.waitlist_placements()):
+        found = table.where("row_no IS NOT NULL").select("row_no", "id").collect()
+        assert found and all(r.id == wanted[r.row_no] for r in found)
+
+
+def test_snapshots_are_cut_into_files_of_bounded_size(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(snapshot, "FILE_ROWS", 10)
+    snapshot.snapshot_table(spark.range(0, 35, 1, 1), f"{scratch_dir}/numbers")
+    found = snapshot.read_csv_snapshot(spark, f"{scratch_dir}/numbers", ["id"])
+    assert len(found.inputFiles()) == 4
+    assert sorted(int(r.id) for r in found.collect()) == list(range(35))
