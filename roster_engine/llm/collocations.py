@@ -36,7 +36,7 @@ SCORE_SCALE = 1_000_000
 #: Copies of each part's count in the join, so that phrases with one common word spread over tasks.
 SALTS = 4
 #: Text whose windows one part holds in memory, and texts from which very common words are learned.
-PART_BYTES = 64 << 20
+PART_BYTES = 4 << 20
 SAMPLE_TEXTS = 2000
 #: Very common words: at most this many. They only decide where windows are counted.
 COMMON_WORDS = 1000
