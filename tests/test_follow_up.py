@@ -180,3 +180,11 @@ def test_snapshots_are_cut_into_files_of_bounded_size(spark, scratch_dir, monkey
     found = snapshot.read_csv_snapshot(spark, f"{scratch_dir}/numbers", ["id"])
     assert len(found.inputFiles()) == 4
     assert sorted(int(r.id) for r in found.collect()) == list(range(35))
+
+
+def test_packed_snapshots_read_back_the_same(spark, scratch_dir):
+    rows = [("a, b", 'said "hi"'), ("two\nlines", " padded "), (None, "x")]
+    snapshot.snapshot_table(spark.createDataFrame(rows, "a string, b string"), f"{scratch_dir}/packed", "gzip")
+    found = snapshot.read_csv_snapshot(spark, f"{scratch_dir}/packed", ["a", "b"])
+    assert all(f.endswith(".csv.gz") for f in found.inputFiles())
+    assert {tuple(r) for r in found.collect()} == set(rows)
