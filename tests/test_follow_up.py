@@ -188,3 +188,8 @@ def test_packed_snapshots_read_back_the_same(spark, scratch_dir):
     found = snapshot.read_csv_snapshot(spark, f"{scratch_dir}/packed", ["a", "b"])
     assert all(f.endswith(".csv.gz") for f in found.inputFiles())
     assert {tuple(r) for r in found.collect()} == set(rows)
+
+
+def test_people_turned_away_are_gathered_once(season):
+    fairness = season(RunConfig()).waitlist_fairness()
+    assert fairness.count() and not [f for f in fairness.inputFiles() if "/ordered-" in f]
