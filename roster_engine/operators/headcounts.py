@@ -21,10 +21,11 @@ def headcount_summaries(site_rows: DataFrame) -> DataFrame:
 
     The numbers behind the bitmaps belong to this one set of summaries; those of two runs don't merge.
     """
-    present = site_rows.where(F.col("row_no").isNotNull()).select("id", "date", "job_location")
-    firsts = present.groupBy("id").agg(F.min(F.struct("date", "job_location")).alias("first"))
-    numbers = global_position(firsts, [F.col("first").asc(), F.col("id").asc()], "number").select("id", "number")
-    return present.join(numbers, "id").groupBy(
+    present = site_rows.where(F.col("row_no").isNotNull() & F.col("id").isNotNull())
+    # A person's dates and venues travel with them while they are numbered, so the slots are read once and never joined.
+    visits = F.sort_array(F.collect_set(F.struct("date", "job_location"))).alias("visits")
+    numbers = global_position(present.groupBy("id").agg(visits), [F.col("visits")[0].asc(), F.col("id").asc()], "number")
+    return numbers.select("number", F.inline("visits")).groupBy(
         "date", "job_location", F.bitmap_bucket_number("number").alias("bucket")
     ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("people"))
 

@@ -74,3 +74,13 @@ def test_a_run_can_start_from_the_site_alone(spark, scratch_dir):
     sheet = read_catalog_csv(spark, f"{scratch_dir}/site_catalog/version-1")
     plan = StaffingPlan(spark, export, sheet, rules, RunConfig(priority=assign.FIRST_COME))
     assert {r.date for r in plan.unmatched.collect()} == {None}
+
+
+def test_summaries_read_the_slots_once(spark, scratch_dir):
+    rows = [("p1", "2025/07/05", "Arena", 1), ("p2", "2025/07/05", "Arena", 2), ("p1", "2025/07/05", "Arena", 3), ("p1", None, "Hotel", 4)]
+    spark.createDataFrame(rows, SLOTS).write.parquet(f"{scratch_dir}/slots_once")
+    summaries = headcounts.headcount_summaries(spark.read.parquet(f"{scratch_dir}/slots_once"))
+    assert not [f for f in summaries.inputFiles() if "slots_once" in f]
+    assert {(r.date, r.job_location, r.volunteers) for r in headcounts.count_people(summaries, "date", "job_location").collect()} == {
+        ("2025/07/05", "Arena", 2), (None, "Hotel", 1)
+    }
