@@ -193,3 +193,8 @@ def test_packed_snapshots_read_back_the_same(spark, scratch_dir):
 def test_people_turned_away_are_gathered_once(season):
     fairness = season(RunConfig()).waitlist_fairness()
     assert fairness.count() and not [f for f in fairness.inputFiles() if "/ordered-" in f]
+
+
+def test_taken_slots_bring_no_catalog_text_to_their_sign_up(season):
+    taken = season(RunConfig()).matched.where("row_no IS NOT NULL")
+    assert taken.where("task IS NOT NULL").count() and not taken.where("slot_task IS NOT NULL OR slot_date IS NOT NULL").count()
