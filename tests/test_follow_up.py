@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from roster_engine.config import RunConfig
-from roster_engine.operators import assign, people, resolve
+from roster_engine.operators import assign, people, resolve, volunteers
 from roster_engine.plans.staffing import StaffingPlan
 from roster_engine.sources import snapshot
 from roster_engine.sources.tables import type_signup_export
@@ -182,14 +182,6 @@ def test_snapshots_are_cut_into_files_of_bounded_size(spark, scratch_dir, monkey
     assert sorted(int(r.id) for r in found.collect()) == list(range(35))
 
 
-def test_packed_snapshots_read_back_the_same(spark, scratch_dir):
-    rows = [("a, b", 'said "hi"'), ("two\nlines", " padded "), (None, "x")]
-    snapshot.snapshot_table(spark.createDataFrame(rows, "a string, b string"), f"{scratch_dir}/packed", "gzip")
-    found = snapshot.read_csv_snapshot(spark, f"{scratch_dir}/packed", ["a", "b"])
-    assert all(f.endswith(".csv.gz") for f in found.inputFiles())
-    assert {tuple(r) for r in found.collect()} == set(rows)
-
-
 def test_people_turned_away_are_gathered_once(season):
     fairness = season(RunConfig()).waitlist_fairness()
     assert fairness.count() and not [f for f in fairness.inputFiles() if "/ordered-" in f]
@@ -198,3 +190,17 @@ def test_people_turned_away_are_gathered_once(season):
 def test_taken_slots_bring_no_catalog_text_to_their_sign_up(season):
     taken = season(RunConfig()).matched.where("row_no IS NOT NULL")
     assert taken.where("task IS NOT NULL").count() and not taken.where("slot_task IS NOT NULL OR slot_date IS NOT NULL").count()
+
+
+def test_schedules_are_gathered_without_hashes(season):
+    schedules = volunteers.volunteer_schedules(season(RunConfig()).roster)
+    plan = schedules._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [email#" in plan and "Aggregate [id#" not in plan
+
+
+def test_packed_snapshots_read_back_the_same(spark, scratch_dir):
+    rows = [("a, b", 'said "hi"'), ("two\nlines", " padded "), (None, "x")]
+    snapshot.snapshot_table(spark.createDataFrame(rows, "a string, b string"), f"{scratch_dir}/packed", "gzip")
+    found = snapshot.read_csv_snapshot(spark, f"{scratch_dir}/packed", ["a", "b"])
+    assert all(f.endswith(".csv.gz") for f in found.inputFiles())
+    assert {tuple(r) for r in found.collect()} == set(rows)
