@@ -16,6 +16,11 @@ from roster_engine.functions import (
     to_int,
 )
 from roster_engine.config import NULL_TOKENS
+from roster_engine.functions.clocks import CLOCK_PATTERN
+from roster_engine.functions.text import NUMBER_PATTERN, case_fold_tables, has_two_tokens
+from roster_engine.plans.staffing import StaffingPlan
+from roster_engine.sources.tables import type_signup_export
+from tests.helpers import catalog_df, export_df, rules_df
 
 
 def one_col(spark, values, fn, type_="string"):
@@ -94,3 +99,34 @@ def test_parse_day_accepts_unpadded_and_rejects_invalid(spark):
     got = one_col(spark, values, parse_day)
     d = datetime.date
     assert got == [d(2025, 7, 13), d(2025, 7, 13), None, None, None, None, None, d(2025, 1, 6)]
+
+
+def test_folding_replaces_every_character_with_a_longer_fold(spark):
+    values = [f"A{ch}b{ch}" for table in case_fold_tables() for ch in table]
+    assert len(values) > 100
+    assert one_col(spark, values, fold_case) == [v.casefold() for v in values]
+
+
+def test_title_case_of_plain_words_and_others_agree(spark):
+    values = ["harbor inn", "  A  bC ", "HARBOR\tINN", "harbor-inn", "x\n", "i", "Éa bc", " "]
+    assert one_col(spark, values, title_case) == [v.title() for v in values]
+
+
+def test_white_space_and_long_numbers(spark):
+    clocks = ["7:5\tam", "12:5\x0b\r\nPm", "1:59 \x0cAM", "07:05 p", "7:5:5 AM"]
+    assert one_col(spark, clocks, parse_clock) == [425, 725, 119, None, None]
+    assert one_col(spark, clocks, format_clock) == ["07:05 AM", "12:05 PM", "01:59 AM", None, None]
+    numbers = ["000000012", "0000000012", "2147483647", "2147483648", "-2147483648", "999999999", "3.", "+.0", "12\n", "1 2"]
+    assert one_col(spark, numbers, to_int) == [12, 12, 2147483647, None, None, 999999999, 3, 0, 12, None]
+    stamps = ["a b", "\ta\n b\x0bc ", "a ", " a", "a b"]
+    assert one_col(spark, stamps, has_two_tokens) == [True, True, False, False, False]
+    assert one_col(spark, stamps, lambda c: timestamp_token(c, 1)) == ["b", "b", None, None, None]
+
+
+def test_cleaning_matches_few_patterns_per_row(spark):
+    """Each clock is matched once to find bad rows and twice to read it, and each number typed in one go."""
+    export = export_df(spark, [{"row_no": 1, "who": "Ann"}])
+    plan = StaffingPlan(spark, type_signup_export(export), catalog_df(spark, []), rules_df(spark, [(1, "Arena", "Arena")]))
+    steps = plan.signups._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.count(CLOCK_PATTERN) <= 6
+    assert steps.count(NUMBER_PATTERN) <= 9
