@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from roster_engine.config import RunConfig
 from roster_engine.functions.clocks import parse_clock
+from roster_engine.functions.identity import packed_id
 from roster_engine.operators import assign, clean, coverage, roster
 from roster_engine.streaming.ingest import CLEANED, batch_path, export_stream, ingest_batch_writer
 
@@ -69,13 +70,15 @@ def coverage_updater(
         names = cleaned.select("who", _bucket("who")).distinct()
         met = _read_buckets(spark, root, NAMES, names, _buckets_of(names)) if batch_id else names.where("false")
         earlier = met.where(F.col("batch_id") < batch_id) if batch_id else met
-        _write_batch(names.join(earlier, "who", "left_anti"), root, NAMES, batch_id)
+        # A name is short, so one file a bucket is worth gathering them; else every task writes a file for each.
+        _write_batch(names.join(earlier, "who", "left_anti").hint("rebalance", "bucket"), root, NAMES, batch_id)
 
         buckets = _buckets_of(keyed) if started else list(range(BUCKETS))
         signups = _read_buckets(spark, root, KEYED, keyed, buckets).drop("batch_id", "bucket")
-        shifts = keyed_catalog.where(_bucket(*assign.KEY_COLUMNS).isin(buckets))
+        touched = _bucket(*assign.KEY_COLUMNS).isin(buckets)
+        shifts = keyed_catalog.where(touched) if len(buckets) < BUCKETS else keyed_catalog
         pairs = assign.match_pairs(shifts, signups, priority, assign.SITE_COLUMNS).withColumn("bucket", _bucket(*assign.KEY_COLUMNS))
-        slots = roster.site_rows(pairs, "bucket")
+        slots = roster.site_rows(pairs, "bucket").drop("row_no").withColumn("id", packed_id(F.col("id")))
         writer = slots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
         writer.parquet(f"{root}/{SITES}")
         started = True

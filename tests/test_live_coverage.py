@@ -7,7 +7,7 @@ import time
 from roster_engine.config import RunConfig
 from roster_engine.plans.staffing import StaffingPlan
 from roster_engine.sources.tables import type_signup_export
-from roster_engine.streaming.coverage import COVERAGE, SITES, start_coverage_stream
+from roster_engine.streaming.coverage import COVERAGE, NAMES, SITES, start_coverage_stream
 from tests.helpers import catalog_df, export_df, rows_of, rules_df
 from tests.test_follow_up import made_up_season
 from tests.test_restart import _write_export_file
@@ -43,3 +43,19 @@ def test_each_batch_updates_its_own_shifts(spark, scratch_dir):
     written_last = {os.path.dirname(path) for path, time in files.items() if time > latest - 0.2}
     assert len({os.path.dirname(path) for path in files}) > 3 and len(written_last) == 1
     assert run() == report(export)  # nothing new
+
+
+def test_names_are_stored_in_one_file_a_bucket(spark, scratch_dir):
+    """However many tasks find them, so that the number of files does not grow with the sign-ups."""
+    source, sink = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "sink")
+    os.makedirs(source)
+    export, shifts = made_up_season()
+    _write_export_file([r | {"who": f"Made-up Name {i}"} for i, r in enumerate(export)], os.path.join(source, "a.parquet"))
+    catalog, rules = catalog_df(spark, shifts), rules_df(spark, [(1, "Arena", "Arena"), (2, "Hotel", "Hotel")])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        start_coverage_stream(spark, source, catalog, rules, sink, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = glob.glob(f"{sink}/{NAMES}/*/*/*.parquet")
+    assert len(files) > 3 and len({os.path.dirname(path) for path in files}) == len(files)
